@@ -1,0 +1,52 @@
+"""Strict check that a text is exactly one standard JSON object.
+
+Spark's JSON readers stop after the first complete value, so ``{"a": 1} trailing`` parses,
+and they accept single quotes and ``NaN`` unless told otherwise. Deciding whether a delivered
+document must be quarantined needs the whole text checked. The check is a small Arrow-batched
+helper around Python's C JSON scanner; the extraction itself stays in Spark's ``from_json``.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _reject_constant(name: str):
+    raise ValueError(f"non-standard JSON constant {name}")
+
+
+def json_text_is_object(text: str | None) -> bool:
+    """True when ``text`` is one standard JSON object, repeated keys allowed."""
+    if text is None:
+        return False
+    try:
+        value = json.loads(text, parse_constant=_reject_constant)
+    except (ValueError, RecursionError):
+        return False
+    return isinstance(value, dict)
+
+
+@F.pandas_udf(T.BooleanType())
+def _is_json_object(texts: pd.Series) -> pd.Series:
+    return texts.map(json_text_is_object).astype(bool)
+
+
+def is_json_object(text: Column | str) -> Column:
+    """Column form of :func:`json_text_is_object`; never null."""
+    value = F.col(text) if isinstance(text, str) else text
+    return _is_json_object(value)
+
+
+# Options that make Spark's JSON parser reject the non-standard forms it accepts by default.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+
+
+# Ship this module's functions to Python workers by value, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
