@@ -101,3 +101,150 @@ def payment_lag(spark: SparkSession, folder: str) -> DataFrame:
     """When each order's file and its first payment status arrived."""
     t = Tables(spark, folder)
     return o.payment_lag(t.feed_files, t.order_lines, t.payment_docs)
+
+
+# Regional statistics ------------------------------------------------------------------------
+
+def region_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per region entry of each parsed statistics download."""
+    from feedmart.plans.series import region_report
+    return region_report(Tables(spark, folder).stat_docs)
+
+
+def required_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing or empty required fields that make a statistics download unusable."""
+    from feedmart.plans.series import required_fields as check
+    return check(Tables(spark, folder).stat_docs)
+
+
+def malformed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment and statistics documents that are not one valid JSON object."""
+    from feedmart.plans.series import malformed_documents as bad
+    t = Tables(spark, folder)
+    return bad(t.payment_docs, t.stat_docs)
+
+
+def regional_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily job: flatten the newest usable download, publish the current and the dated CSV
+    extract, and return the series ordered by date."""
+    from feedmart.plans.series import publish_regional_series
+    from feedmart.session import work_area
+    return publish_regional_series(spark, Tables(spark, folder).stat_docs, work_area(spark, "regional_series"))
+
+
+def series_all_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill: every usable download flattened."""
+    from feedmart.plans.series import series_all_fetches as flatten
+    return flatten(Tables(spark, folder).stat_docs)
+
+
+def series_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """One dated snapshot per fetch day, published as dated CSV extracts and returned."""
+    from feedmart.plans.series import publish_series_snapshots
+    from feedmart.session import work_area
+    return publish_series_snapshots(spark, Tables(spark, folder).stat_docs, work_area(spark, "series_snapshots"))
+
+
+# Open-data Wi-Fi ---------------------------------------------------------------------------
+
+def wifi_dataset_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog datasets that hold Wi-Fi access points."""
+    from feedmart.plans.wifi import wifi_datasets
+    return wifi_datasets(Tables(spark, folder).wifi_catalog)
+
+
+def wifi_points_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the selected Wi-Fi datasets."""
+    from feedmart.plans.wifi import wifi_points
+    t = Tables(spark, folder)
+    return wifi_points(t.wifi_catalog, t.wifi_rows)
+
+
+def street_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Total access points per street."""
+    from feedmart.plans.wifi import street_points as per_street, wifi_points
+    t = Tables(spark, folder)
+    return per_street(wifi_points(t.wifi_catalog, t.wifi_rows))
+
+
+def top_wifi_streets(spark: SparkSession, folder: str) -> DataFrame:
+    """The five streets with the most access points, ranked."""
+    from feedmart.plans.wifi import top_streets, wifi_points
+    t = Tables(spark, folder)
+    return top_streets(wifi_points(t.wifi_catalog, t.wifi_rows), 5)
+
+
+def approx_top_streets(spark: SparkSession, folder: str) -> DataFrame:
+    """About the five streets with the most access points, in bounded memory."""
+    from feedmart.plans.wifi import approx_top_streets as approx, wifi_points
+    t = Tables(spark, folder)
+    return approx(wifi_points(t.wifi_catalog, t.wifi_rows), 5)
+
+
+# Public services ---------------------------------------------------------------------------
+
+def service_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per exact service name."""
+    from feedmart.plans.services import service_counts as counts
+    return counts(Tables(spark, folder).service_orders)
+
+
+def top_services(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most requested services."""
+    from feedmart.plans.services import top_services as top
+    return top(Tables(spark, folder).service_orders, 10)
+
+
+def approx_top_services(spark: SparkSession, folder: str) -> DataFrame:
+    """About the ten most requested services, in bounded memory."""
+    from feedmart.plans.services import approx_top_services as approx
+    return approx(Tables(spark, folder).service_orders, 10)
+
+
+def approx_key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact row counts and estimated distinct keys of the four raw order-load inputs."""
+    from feedmart.plans.keys import key_uniqueness
+    t = Tables(spark, folder)
+    return key_uniqueness(t.order_lines, t.payment_docs, t.customers, t.goods)
+
+
+# Loads -------------------------------------------------------------------------------------
+
+def sanity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the four order-load inputs and report whether each exists and has rows."""
+    from feedmart.operators.quality import sanity_report as report
+    from feedmart.plans.loads import STAGED_INPUTS, read_staged, stage_inputs
+    from feedmart.session import work_area
+    t = Tables(spark, folder)
+    stage_root = work_area(spark, "sanity_report") + "/stage"
+    stage_inputs(t.feed_files, t.order_lines, t.payment_docs, t.customers, t.goods, stage_root)
+    return report(spark, read_staged(spark, stage_root), STAGED_INPUTS)
+
+
+def orders_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage, compile, key-check and upsert into an empty target; return the target."""
+    from feedmart.plans.loads import run_load, stage_inputs
+    from feedmart.session import work_area
+    t = Tables(spark, folder)
+    root = work_area(spark, "orders_load")
+    stage_inputs(t.feed_files, t.order_lines, t.payment_docs, t.customers, t.goods, f"{root}/stage")
+    return run_load(spark, f"{root}/stage", f"{root}/target", AS_OF).target
+
+
+def guarded_orders_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders load behind the sanity gate; return the target after the run."""
+    from feedmart.plans.loads import run_guarded_load, stage_inputs
+    from feedmart.session import work_area
+    t = Tables(spark, folder)
+    root = work_area(spark, "guarded_orders_load")
+    stage_inputs(t.feed_files, t.order_lines, t.payment_docs, t.customers, t.goods, f"{root}/stage")
+    return run_guarded_load(spark, f"{root}/stage", f"{root}/target", f"{root}/alerts", AS_OF).target
+
+
+def delivery_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill the keyed target by applying every delivery in order; return the final target."""
+    from feedmart.plans.loads import replay_deliveries
+    from feedmart.session import work_area
+    t = Tables(spark, folder)
+    return replay_deliveries(spark, t.feed_files, t.order_lines, t.payment_docs, t.customers, t.goods,
+                             work_area(spark, "delivery_replay")).target
