@@ -144,15 +144,14 @@ def publish_regional_series(spark, stat_docs: DataFrame, root: str) -> DataFrame
 
     The series is materialised once as the current extract; the dated copy is read back from it.
     """
-    from feedmart.schemas import SERIES_SCHEMA
+    from feedmart.schemas import SNAPSHOT_SCHEMA
     from feedmart.sinks.files import read_csv, write_csv_current, write_csv_snapshot
     usable, entries = usable_downloads(stat_docs)
     chosen = newest_usable(usable)
     rows = series_rows(chosen.withColumn("snapshot_date", F.to_date("fetched_at")), entries)
     current = f"{root}/current"
     write_csv_current(rows.select(*SERIES_COLUMNS, "snapshot_date").orderBy("date"), current)
-    schema = SERIES_SCHEMA.add("snapshot_date", "date")
-    published = read_csv(spark, current, schema)
+    published = read_csv(spark, current, SNAPSHOT_SCHEMA)
     write_csv_snapshot(published, f"{root}/daily")
     return published.select(*SERIES_COLUMNS).orderBy("date")
 
@@ -160,9 +159,8 @@ def publish_regional_series(spark, stat_docs: DataFrame, root: str) -> DataFrame
 def publish_series_snapshots(spark, stat_docs: DataFrame, root: str) -> DataFrame:
     """Write one dated CSV extract per fetch day (replacing only the days present) and
     return the snapshot rows."""
-    from feedmart.schemas import SERIES_SCHEMA
+    from feedmart.schemas import SNAPSHOT_SCHEMA
     from feedmart.sinks.files import read_csv, write_csv_snapshot
     daily = f"{root}/daily"
     write_csv_snapshot(series_snapshots(stat_docs), daily)
-    schema = SERIES_SCHEMA.add("snapshot_date", "date")
-    return read_csv(spark, daily, schema).select("snapshot_date", *SERIES_COLUMNS)
+    return read_csv(spark, daily, SNAPSHOT_SCHEMA).select("snapshot_date", *SERIES_COLUMNS)

@@ -51,6 +51,9 @@ SERIES_SCHEMA = T.StructType([
 ])
 SERIES_COLUMNS = [f.name for f in SERIES_SCHEMA.fields]
 
+# A series extract as published, with the fetch day it belongs to.
+SNAPSHOT_SCHEMA = T.StructType(SERIES_SCHEMA.fields + [T.StructField("snapshot_date", T.DateType())])
+
 # Regions above this population are country or macro-region aggregates, not regions.
 MAX_REGION_POPULATION = 25_000_000
 
