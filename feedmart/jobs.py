@@ -248,3 +248,12 @@ def delivery_replay(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return replay_deliveries(spark, t.feed_files, t.order_lines, t.payment_docs, t.customers, t.goods,
                              work_area(spark, "delivery_replay")).target
+
+
+def incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Compile and publish every delivery, then stream them into the keyed target in order."""
+    from feedmart.session import work_area
+    from feedmart.streaming.upsert import incremental_upsert as run
+    t = Tables(spark, folder)
+    return run(spark, t.feed_files, t.order_lines, t.payment_docs, t.customers, t.goods,
+               work_area(spark, "incremental_upsert"))

@@ -100,22 +100,23 @@ def order_totals(orders: DataFrame, goods: DataFrame) -> DataFrame:
 
 
 def compile_dataset(orders: DataFrame, payments: DataFrame, customers: DataFrame, goods: DataFrame,
-                    as_of: dt.datetime | str) -> DataFrame:
+                    as_of: dt.datetime | str, extra: tuple | list = ()) -> DataFrame:
     """The orders dataset from staged inputs.
 
     ``orders`` are deduplicated order lines, ``payments`` the payment state (uuid, success),
     ``customers`` the customer table and ``goods`` deduplicated goods. Inner joins on uuid,
     email and title = goods name; keys match exactly and nulls never match, and every
-    matching combination gives a row, so a uuid may repeat (see the key check).
+    matching combination gives a row, so a uuid may repeat (see the key check). ``extra``
+    order columns are carried through in front of the dataset columns.
     """
-    o = orders.select("uuid", F.col("username").alias("name"), "good_title", "date", "amount", "email")
+    o = orders.select(*extra, "uuid", F.col("username").alias("name"), "good_title", "date", "amount", "email")
     p = payments.select("uuid", F.col("success").alias("payment_status"))
     c = customers.select("email", "birth_date")
     g = goods.select(F.col("name").alias("good_title"), "price")
     joined = o.join(p, "uuid").join(c, "email").join(g, "good_title")
     return joined.select(
-        "uuid", "name", age_years("birth_date", as_of).alias("age"), "good_title", "date", "payment_status",
-        round_half_even(F.col("price") * F.col("amount")).alias("total_price"), "amount").select(*DATASET_COLUMNS)
+        *extra, "uuid", "name", age_years("birth_date", as_of).alias("age"), "good_title", "date", "payment_status",
+        round_half_even(F.col("price") * F.col("amount")).alias("total_price"), "amount").select(*extra, *DATASET_COLUMNS)
 
 
 def orders_dataset(feed_files: DataFrame, order_lines: DataFrame, payment_docs: DataFrame,

@@ -21,15 +21,15 @@ dedup_orders AS (
 
 _PAYMENT_ENTRIES = """
 valid_payment_docs AS (
-  SELECT * FROM payment_docs WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+  SELECT * FROM payment_docs WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
 ),
 payment_entries AS (
-  SELECT d.doc_id, d.delivered_at,
-         CAST(row_number() OVER (PARTITION BY d.doc_id ORDER BY e.id) - 1 AS INTEGER) AS pos,
-         e.key AS uuid,
-         CASE WHEN json_type(e.value) = 'OBJECT' AND json_type(e.value, '$.success') = 'BOOLEAN'
-              THEN CAST(json_extract(e.value, '$.success') AS BOOLEAN) END AS success
-  FROM valid_payment_docs d, json_each(d.body) e
+  SELECT doc_id, delivered_at, CAST(pos AS INTEGER) AS pos, uuid,
+         CASE WHEN json_type(value) = 'OBJECT' AND json_type(value, '$.success') = 'BOOLEAN'
+              THEN CAST(json_extract(value, '$.success') AS BOOLEAN) END AS success
+  FROM (SELECT doc_id, delivered_at, unnest(range(len(k))) AS pos, unnest(k) AS uuid, unnest(v) AS value
+        FROM (SELECT doc_id, delivered_at, json_keys(body) AS k, json_extract(body, '$.*') AS v
+              FROM valid_payment_docs))
 )"""
 
 _PAYMENT_STATE = _PAYMENT_ENTRIES + """,

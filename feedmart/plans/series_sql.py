@@ -17,10 +17,11 @@ valid_docs AS (
   FROM stat_docs WHERE {_IS_OBJECT}
 ),
 raw_entries AS (
-  SELECT d.doc_id, e.key AS region_id, e.value AS entry,
-         row_number() OVER (PARTITION BY d.doc_id, e.key ORDER BY e.id) AS occurrence
-  FROM valid_docs d, json_each(json_extract(d.body, '$.stat_struct.data')) e
-  WHERE coalesce(d.data_ok, false)
+  SELECT doc_id, region_id, entry, row_number() OVER (PARTITION BY doc_id, region_id ORDER BY pos) AS occurrence
+  FROM (SELECT doc_id, unnest(range(len(k))) AS pos, unnest(k) AS region_id, unnest(v) AS entry
+        FROM (SELECT doc_id, json_keys(data) AS k, json_extract(data, '$.*') AS v
+              FROM (SELECT doc_id, json_extract(body, '$.stat_struct.data') AS data
+                    FROM valid_docs WHERE coalesce(data_ok, false))))
 ),
 entries AS (
   SELECT doc_id, region_id, entry,

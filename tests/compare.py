@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tempfile
 from collections import Counter
 
 import duckdb
@@ -15,6 +16,8 @@ TABLES = ["feed_files", "order_lines", "payment_docs", "customers", "goods", "st
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with each landed table of ``folder`` as a view."""
     con = duckdb.connect()
+    con.execute(f"SET temp_directory = '{tempfile.mkdtemp(prefix='feedmart-duck-')}'")
+    con.execute("SET max_temp_directory_size = '2GB'")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
