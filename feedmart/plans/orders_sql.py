@@ -192,3 +192,8 @@ UNION ALL SELECT 'transactions', count(*), count(DISTINCT uuid) FROM payment_ent
 UNION ALL SELECT 'customers', count(*), count(DISTINCT id) FROM customers
 UNION ALL SELECT 'goods', count(*), count(DISTINCT id) FROM goods
 """
+
+ACCEPTED_ORDER_LINES_SQL = f"""
+WITH {_ACCEPTED_LINES}
+SELECT file_id, line_no, id, uuid, good_title, date, amount, username, email FROM accepted_lines
+"""

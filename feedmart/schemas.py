@@ -20,6 +20,10 @@ ORDER_CSV_SCHEMA = T.StructType([
     T.StructField("email", T.StringType()),
 ])
 
+# The same declared schema as DDL text, for ``from_csv``.
+ORDER_CSV_DDL = ("id BIGINT, uuid STRING, good_title STRING, date TIMESTAMP_NTZ, amount INT, username STRING, "
+                 "email STRING")
+
 # One order line with its position in its delivery.
 ORDER_LINE_COLUMNS = ["file_id", "line_no"] + ORDER_COLUMNS
 
