@@ -197,3 +197,10 @@ ACCEPTED_ORDER_LINES_SQL = f"""
 WITH {_ACCEPTED_LINES}
 SELECT file_id, line_no, id, uuid, good_title, date, amount, username, email FROM accepted_lines
 """
+
+REJECTED_ORDER_FILES_SQL = """
+SELECT file_id, file_name, header, false AS ok,
+       CASE WHEN len(string_split(header, ',')) <> 7 THEN 'count' ELSE 'names' END AS reason
+FROM feed_files
+WHERE header <> 'id заказа,uuid заказа,название товара,дата заказа,количество,ФИО,email'
+"""
