@@ -49,7 +49,8 @@ dedup_goods AS (
 
 
 def _age(birth: str, as_of: str) -> str:
-    micros = f"(epoch_us(TIMESTAMP '{as_of}') - epoch_us(CAST({birth} AS TIMESTAMP)))"
+    """Age SQL; ``as_of`` is a SQL timestamp expression."""
+    micros = f"(epoch_us({as_of}) - epoch_us(CAST({birth} AS TIMESTAMP)))"
     days_up = (f"CASE WHEN {micros} > 0 THEN ({micros} + 86400000000 - 1) // 86400000000 "
                f"ELSE -((-{micros}) // 86400000000) END")
     return f"CAST(trunc(({days_up}) / 365.25) AS INTEGER)"
@@ -62,7 +63,7 @@ def _total(price: str, amount: str) -> str:
 def _dataset(as_of: str) -> str:
     return f"""
 dataset AS (
-  SELECT o.uuid, o.username AS name, {_age('c.birth_date', as_of)} AS age, o.good_title, o.date,
+  SELECT o.uuid, o.username AS name, {_age('c.birth_date', f"TIMESTAMP '{as_of}'")} AS age, o.good_title, o.date,
          p.success AS payment_status, {_total('g.price', 'o.amount')} AS total_price, o.amount
   FROM dedup_orders o
   JOIN payment_state p ON o.uuid = p.uuid
@@ -88,7 +89,9 @@ SELECT file_id, line_no, id, uuid, good_title, date, amount, username, email FRO
 
 DEDUP_GOODS_SQL = f"WITH {_DEDUP_GOODS} SELECT * FROM dedup_goods"
 
-CUSTOMER_AGES_SQL = f"SELECT id, email, {_age('birth_date', AS_OF_TEXT)} AS age FROM customers"
+_AS_OF_SQL = f"TIMESTAMP '{AS_OF_TEXT}'"
+
+CUSTOMER_AGES_SQL = f"SELECT id, email, {_age('birth_date', _AS_OF_SQL)} AS age FROM customers"
 
 PAYMENT_ENTRIES_SQL = f"WITH {_PAYMENT_ENTRIES} SELECT doc_id, pos, uuid, success FROM payment_entries"
 
@@ -204,3 +207,97 @@ SELECT file_id, file_name, header, false AS ok,
 FROM feed_files
 WHERE header <> 'id заказа,uuid заказа,название товара,дата заказа,количество,ФИО,email'
 """
+
+
+def _orders_until(name: str, bound: str) -> str:
+    """First accepted line per id among files delivered before ``bound`` (a SQL predicate on f.delivered_at)."""
+    return f"""
+{name} AS (
+  SELECT file_id, line_no, id, uuid, good_title, date, amount, username, email, delivered_at
+  FROM (SELECT l.*, f.delivered_at,
+               row_number() OVER (PARTITION BY l.id ORDER BY f.delivered_at, l.file_id, l.line_no) AS rn
+        FROM order_lines l JOIN feed_files f ON l.file_id = f.file_id
+        WHERE f.header = 'id заказа,uuid заказа,название товара,дата заказа,количество,ФИО,email' AND {bound})
+  WHERE rn = 1
+)"""
+
+
+def _payments_until(name: str, bound: str) -> str:
+    return f"""
+{name} AS (
+  SELECT uuid, success, doc_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY delivered_at DESC, doc_id DESC, pos) AS rn
+        FROM payment_entries WHERE {bound})
+  WHERE rn = 1
+)"""
+
+
+def _dataset_from(name: str, orders: str, payments: str, as_of_sql: str) -> str:
+    return f"""
+{name} AS (
+  SELECT o.uuid, o.username AS name, {_age('c.birth_date', as_of_sql)} AS age, o.good_title, o.date,
+         p.success AS payment_status, {_total('g.price', 'o.amount')} AS total_price, o.amount
+  FROM {orders} o JOIN {payments} p ON o.uuid = p.uuid
+  JOIN customers c ON o.email = c.email JOIN dedup_goods g ON o.good_title = g.name
+)"""
+
+
+_CUTOFF = "TIMESTAMP '2020-06-08 00:00:00'"
+_AS_OF = f"TIMESTAMP '{AS_OF_TEXT}'"
+
+TARGET_UPSERT_SQL = f"""
+WITH {_PAYMENT_ENTRIES}, {_DEDUP_GOODS},
+{_orders_until('early_orders', f'f.delivered_at < {_CUTOFF}')},
+{_payments_until('early_payments', f'delivered_at < {_CUTOFF}')},
+{_dataset_from('early_rows', 'early_orders', 'early_payments', _CUTOFF)},
+{_orders_until('all_orders', 'true')},
+{_payments_until('all_payments', 'true')},
+{_dataset_from('all_rows', 'all_orders', 'all_payments', _AS_OF)},
+target AS (SELECT * FROM early_rows WHERE uuid IN (SELECT uuid FROM early_rows GROUP BY uuid HAVING count(*) = 1)),
+source AS (SELECT * FROM all_rows WHERE uuid IN (SELECT uuid FROM all_rows GROUP BY uuid HAVING count(*) = 1))
+SELECT t.uuid, t.name, t.age, t.good_title, t.date, s.payment_status, t.total_price, t.amount,
+       {_CUTOFF} AS last_modified_at
+FROM target t JOIN source s ON t.uuid = s.uuid
+UNION ALL
+SELECT t.*, {_CUTOFF} FROM target t WHERE t.uuid NOT IN (SELECT uuid FROM source)
+UNION ALL
+SELECT s.*, {_AS_OF} FROM source s WHERE s.uuid NOT IN (SELECT uuid FROM target)
+"""
+
+# The target after applying every delivery in order, in closed form. A row of the compiled
+# dataset (an order's first line with a matching customer and goods row) is present in the
+# delivery at t once its file and its uuid's first payment are delivered by t, that is from
+# ins = greatest(file time, first payment time). A uuid's row count can only grow from one
+# delivery to the next, so the deliveries that pass the key check are a prefix: all deliveries
+# before the first instant at which some uuid has a second present row. Each uuid of the last
+# passing delivery entered at its row's ins, as of ins, and holds the status as of that last
+# delivery.
+FINAL_TARGET_SQL = f"""
+WITH {_PAYMENT_ENTRIES}, {_DEDUP_GOODS}, {_DEDUP_ORDERS},
+instants AS (SELECT delivered_at AS t FROM feed_files UNION SELECT delivered_at FROM payment_docs),
+first_pay AS (SELECT uuid, min(delivered_at) AS paid_at FROM payment_entries GROUP BY uuid),
+present AS (
+  SELECT o.uuid, o.username AS name, c.birth_date, o.good_title, o.date, o.amount,
+         {_total('g.price', 'o.amount')} AS total_price, greatest(o.delivered_at, p.paid_at) AS ins
+  FROM dedup_orders o JOIN first_pay p ON o.uuid = p.uuid
+  JOIN customers c ON o.email = c.email JOIN dedup_goods g ON o.good_title = g.name
+),
+second_rows AS (
+  SELECT uuid, ins FROM (SELECT uuid, ins, row_number() OVER (PARTITION BY uuid ORDER BY ins) AS rn FROM present)
+  WHERE rn = 2
+),
+last_ok AS (
+  SELECT max(t) AS t FROM instants
+  WHERE t < coalesce((SELECT min(ins) FROM second_rows), TIMESTAMP '9999-12-31 00:00:00')
+),
+status AS (
+  SELECT uuid, success FROM (
+    SELECT uuid, success, row_number() OVER (PARTITION BY uuid ORDER BY delivered_at DESC, doc_id DESC, pos) AS rn
+    FROM payment_entries WHERE delivered_at <= (SELECT t FROM last_ok))
+  WHERE rn = 1
+)
+SELECT r.uuid, r.name, {_age('r.birth_date', 'r.ins')} AS age, r.good_title, r.date,
+       s.success AS payment_status, r.total_price, r.amount, r.ins AS last_modified_at
+FROM present r JOIN status s ON r.uuid = s.uuid
+WHERE r.ins <= (SELECT t FROM last_ok)
+"""

@@ -43,6 +43,8 @@ CASES = {
     "top_wifi_streets": (jobs.top_wifi_streets, wsql.TOP_WIFI_STREETS_SQL),
     "service_counts": (jobs.service_counts, vsql.SERVICE_COUNTS_SQL),
     "top_services": (jobs.top_services, vsql.TOP_SERVICES_SQL),
+    "delivery_replay": (jobs.delivery_replay, osql.FINAL_TARGET_SQL),
+    "incremental_upsert": (jobs.incremental_upsert, osql.FINAL_TARGET_SQL),
 }
 
 
