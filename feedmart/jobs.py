@@ -105,16 +105,23 @@ def payment_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 # Regional statistics ------------------------------------------------------------------------
 
+def _staged_statistics(spark: SparkSession, folder: str, job: str):
+    from feedmart.plans.series import stage_statistics
+    from feedmart.session import work_area
+    root = work_area(spark, job)
+    return root, stage_statistics(spark, Tables(spark, folder).stat_docs, f"{root}/parsed")
+
+
 def region_entries(spark: SparkSession, folder: str) -> DataFrame:
     """One row per region entry of each parsed statistics download."""
     from feedmart.plans.series import region_report
-    return region_report(Tables(spark, folder).stat_docs)
+    return region_report(_staged_statistics(spark, folder, "region_entries")[1])
 
 
 def required_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Missing or empty required fields that make a statistics download unusable."""
     from feedmart.plans.series import required_fields as check
-    return check(Tables(spark, folder).stat_docs)
+    return check(_staged_statistics(spark, folder, "required_fields")[1])
 
 
 def malformed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,21 +135,21 @@ def regional_series(spark: SparkSession, folder: str) -> DataFrame:
     """Daily job: flatten the newest usable download, publish the current and the dated CSV
     extract, and return the series ordered by date."""
     from feedmart.plans.series import publish_regional_series
-    from feedmart.session import work_area
-    return publish_regional_series(spark, Tables(spark, folder).stat_docs, work_area(spark, "regional_series"))
+    root, parsed = _staged_statistics(spark, folder, "regional_series")
+    return publish_regional_series(spark, parsed, f"{root}/extracts")
 
 
 def series_all_fetches(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill: every usable download flattened."""
     from feedmart.plans.series import series_all_fetches as flatten
-    return flatten(Tables(spark, folder).stat_docs)
+    return flatten(_staged_statistics(spark, folder, "series_all_fetches")[1])
 
 
 def series_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """One dated snapshot per fetch day, published as dated CSV extracts and returned."""
     from feedmart.plans.series import publish_series_snapshots
-    from feedmart.session import work_area
-    return publish_series_snapshots(spark, Tables(spark, folder).stat_docs, work_area(spark, "series_snapshots"))
+    root, parsed = _staged_statistics(spark, folder, "series_snapshots")
+    return publish_series_snapshots(spark, parsed, f"{root}/extracts")
 
 
 # Open-data Wi-Fi ---------------------------------------------------------------------------

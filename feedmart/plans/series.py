@@ -7,7 +7,9 @@ zero-filled empty deaths series.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators.dedup import keep_last
@@ -16,11 +18,40 @@ from feedmart.sources.documents import invalid_documents
 from feedmart.sources.statistics import parse_downloads, region_entries
 
 
-def region_report(stat_docs: DataFrame) -> DataFrame:
+@dataclass
+class ParsedDownloads:
+    """Valid downloads (doc_id, fetched_at, dates, data_text) and their region entries."""
+    downloads: DataFrame
+    entries: DataFrame
+
+
+def parse_statistics(stat_docs: DataFrame) -> ParsedDownloads:
+    """Lazy parse of the downloads; each use re-reads and re-parses the documents."""
+    downloads = parse_downloads(stat_docs).where("valid").drop("valid")
+    return ParsedDownloads(downloads, region_entries(downloads))
+
+
+def stage_statistics(spark: SparkSession, stat_docs: DataFrame, root: str) -> ParsedDownloads:
+    """Parse the downloads once and stage both levels as Parquet under ``root``.
+
+    Every statistics report then reads the staged tables: the documents are scanned, checked
+    and parsed once per run instead of once per branch of each query.
+    """
+    parse_downloads(stat_docs).where("valid").drop("valid").write.mode("overwrite").parquet(f"{root}/downloads")
+    downloads = spark.read.parquet(f"{root}/downloads")
+    region_entries(downloads).write.mode("overwrite").parquet(f"{root}/entries")
+    return ParsedDownloads(downloads, spark.read.parquet(f"{root}/entries"))
+
+
+def _parsed(source) -> ParsedDownloads:
+    return source if isinstance(source, ParsedDownloads) else parse_statistics(source)
+
+
+def region_report(source) -> DataFrame:
     """Per download and region entry: header fields and series lengths."""
-    downloads = parse_downloads(stat_docs)
-    entries = region_entries(downloads)
-    sizes = downloads.select("doc_id", _size("dates").alias("n_dates"))
+    p = _parsed(source)
+    entries = p.entries
+    sizes = p.downloads.select("doc_id", _size("dates").alias("n_dates"))
     joined = entries.join(sizes, "doc_id")
     return joined.select(
         "doc_id", "region_id", "name", "population", F.col("n_dates").cast("int").alias("n_dates"),
@@ -48,14 +79,14 @@ def _entry_problems(entries: DataFrame) -> DataFrame:
     return checked.select("doc_id", "region_id", F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("field"))
 
 
-def required_fields(stat_docs: DataFrame) -> DataFrame:
+def required_fields(source) -> DataFrame:
     """Why a valid download is unusable: (doc_id, region_id, field).
 
     A missing or mistyped stat_struct.dates or stat_struct.data gives a row with a null
     region_id; otherwise each region entry gives one row per missing or empty field.
     """
-    downloads = parse_downloads(stat_docs).where("valid")
-    return _problems(downloads, region_entries(downloads))
+    p = _parsed(source)
+    return _problems(p.downloads, p.entries)
 
 
 def _problems(downloads: DataFrame, entries: DataFrame) -> DataFrame:
@@ -68,13 +99,12 @@ def _problems(downloads: DataFrame, entries: DataFrame) -> DataFrame:
     return doc_level.unionByName(entry_level)
 
 
-def usable_downloads(stat_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def usable_downloads(source) -> tuple[DataFrame, DataFrame]:
     """(usable downloads, their region entries): valid JSON and no required-field problem."""
-    downloads = parse_downloads(stat_docs).where("valid")
-    entries = region_entries(downloads)
-    bad = _problems(downloads, entries).select("doc_id")
-    usable = downloads.join(bad, "doc_id", "left_anti").select("doc_id", "fetched_at", "dates")
-    return usable, entries
+    p = _parsed(source)
+    bad = _problems(p.downloads, p.entries).select("doc_id")
+    usable = p.downloads.join(bad, "doc_id", "left_anti").select("doc_id", "fetched_at", "dates")
+    return usable, p.entries
 
 
 def series_rows(downloads: DataFrame, entries: DataFrame) -> DataFrame:
@@ -105,16 +135,16 @@ def newest_usable(usable: DataFrame) -> DataFrame:
     return usable.join(latest, "doc_id", "left_semi")
 
 
-def regional_series(stat_docs: DataFrame) -> DataFrame:
+def regional_series(source) -> DataFrame:
     """The newest usable download flattened, ordered by date."""
-    usable, entries = usable_downloads(stat_docs)
+    usable, entries = usable_downloads(source)
     chosen = newest_usable(usable)
     return series_rows(chosen, entries).select(*SERIES_COLUMNS).orderBy("date")
 
 
-def series_all_fetches(stat_docs: DataFrame) -> DataFrame:
+def series_all_fetches(source) -> DataFrame:
     """Every usable download flattened, each row with its doc_id."""
-    usable, entries = usable_downloads(stat_docs)
+    usable, entries = usable_downloads(source)
     return series_rows(usable, entries).select("doc_id", *SERIES_COLUMNS)
 
 
@@ -125,9 +155,9 @@ def daily_last_downloads(usable: DataFrame) -> DataFrame:
     return dated.join(last.select("doc_id"), "doc_id", "left_semi")
 
 
-def series_snapshots(stat_docs: DataFrame) -> DataFrame:
+def series_snapshots(source) -> DataFrame:
     """Per fetch day with a usable download, that day's last usable download flattened."""
-    usable, entries = usable_downloads(stat_docs)
+    usable, entries = usable_downloads(source)
     days = daily_last_downloads(usable).select("doc_id", "dates", "snapshot_date")
     return series_rows(days, entries).select("snapshot_date", *SERIES_COLUMNS)
 
@@ -138,7 +168,7 @@ def malformed_documents(payment_docs: DataFrame, stat_docs: DataFrame) -> DataFr
         invalid_documents(stat_docs, "stat_docs", "fetched_at"))
 
 
-def publish_regional_series(spark, stat_docs: DataFrame, root: str) -> DataFrame:
+def publish_regional_series(spark, source, root: str) -> DataFrame:
     """Write the newest usable download's series as the current CSV extract (replacing the
     previous one) and as the dated extract of its fetch day; return the series by date.
 
@@ -146,7 +176,7 @@ def publish_regional_series(spark, stat_docs: DataFrame, root: str) -> DataFrame
     """
     from feedmart.schemas import SNAPSHOT_SCHEMA
     from feedmart.sinks.files import read_csv, write_csv_current, write_csv_snapshot
-    usable, entries = usable_downloads(stat_docs)
+    usable, entries = usable_downloads(source)
     chosen = newest_usable(usable)
     rows = series_rows(chosen.withColumn("snapshot_date", F.to_date("fetched_at")), entries)
     current = f"{root}/current"
@@ -156,11 +186,11 @@ def publish_regional_series(spark, stat_docs: DataFrame, root: str) -> DataFrame
     return published.select(*SERIES_COLUMNS).orderBy("date")
 
 
-def publish_series_snapshots(spark, stat_docs: DataFrame, root: str) -> DataFrame:
+def publish_series_snapshots(spark, source, root: str) -> DataFrame:
     """Write one dated CSV extract per fetch day (replacing only the days present) and
     return the snapshot rows."""
     from feedmart.schemas import SNAPSHOT_SCHEMA
     from feedmart.sinks.files import read_csv, write_csv_snapshot
     daily = f"{root}/daily"
-    write_csv_snapshot(series_snapshots(stat_docs), daily)
+    write_csv_snapshot(series_snapshots(source), daily)
     return read_csv(spark, daily, SNAPSHOT_SCHEMA).select("snapshot_date", *SERIES_COLUMNS)

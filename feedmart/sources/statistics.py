@@ -35,16 +35,17 @@ def parse_downloads(stat_docs: DataFrame) -> DataFrame:
     docs = with_validity(stat_docs.select("doc_id", "fetched_at", "body"))
     top = F.from_json("body", "struct<stat_struct: string>", STRICT_JSON)["stat_struct"]
     inner = F.from_json(top, "struct<dates: string, data: string>", STRICT_JSON)
-    parsed = docs.select("doc_id", "fetched_at", "valid", "body", inner.alias("_ss"))
+    parsed = docs.select("doc_id", "fetched_at", "valid", inner.alias("_ss"))
     data_text = F.col("_ss.data")
+    # ``valid`` is referenced once, so the check runs once per document; callers filter on it.
     return parsed.select(
-        "doc_id", "fetched_at", "valid",
-        F.when(F.col("valid"), _array_text(F.col("_ss.dates"))).alias("dates"),
-        F.when(F.col("valid") & F.ltrim(data_text).startswith("{"), data_text).alias("data_text"))
+        "doc_id", "fetched_at", "valid", _array_text(F.col("_ss.dates")).alias("dates"),
+        F.when(F.ltrim(data_text).startswith("{"), data_text).alias("data_text"))
 
 
 def region_entries(downloads: DataFrame) -> DataFrame:
-    """One row per region entry of each valid download with an object at stat_struct.data.
+    """One row per region entry of each download with an object at stat_struct.data (pass
+    valid downloads only).
 
     A region key repeated inside one data object counts once, at its first occurrence.
     Columns: doc_id, region_id, name, population (null when absent or not an integer),
