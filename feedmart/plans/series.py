@@ -170,13 +170,17 @@ def malformed_documents(payment_docs: DataFrame, stat_docs: DataFrame) -> DataFr
 
 def publish_regional_series(spark, source, root: str) -> DataFrame:
     """Write the newest usable download's series as the current CSV extract (replacing the
-    previous one) and as the dated extract of its fetch day; return the series by date.
+    previous one) and as the dated extract of its fetch day; return the series by date. Why
+    valid downloads were unusable goes to ``root/rejected`` (invalid JSON is reported by
+    :func:`malformed_documents`).
 
     The series is materialised once as the current extract; the dated copy is read back from it.
     """
     from feedmart.schemas import SNAPSHOT_SCHEMA
     from feedmart.sinks.files import read_csv, write_csv_current, write_csv_snapshot
-    usable, entries = usable_downloads(source)
+    p = _parsed(source)
+    required_fields(p).write.mode("overwrite").parquet(f"{root}/rejected")
+    usable, entries = usable_downloads(p)
     chosen = newest_usable(usable)
     rows = series_rows(chosen.withColumn("snapshot_date", F.to_date("fetched_at")), entries)
     current = f"{root}/current"
