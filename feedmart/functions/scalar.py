@@ -12,14 +12,20 @@ _MICROS_PER_DAY = 86_400_000_000
 YEAR_DAYS = 365.25
 
 
-def as_of_literal(as_of: dt.datetime | str) -> Column:
-    """A timestamp without time zone for the run's clock, so no session time zone is involved."""
+def as_of_literal(as_of: dt.datetime | str | Column) -> Column:
+    """A timestamp without time zone for the run's clock.
+
+    Built from ISO text, so neither the session's nor the Python process's time zone is
+    involved. A Column passes through (a per-row clock).
+    """
+    if isinstance(as_of, Column):
+        return as_of
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
-    return F.lit(as_of).cast("timestamp_ntz")
+    return F.lit(as_of.isoformat(sep=" ", timespec="microseconds")).cast("timestamp_ntz")
 
 
-def age_years(birth_date: Column | str, as_of: dt.datetime | str) -> Column:
+def age_years(birth_date: Column | str, as_of: dt.datetime | str | Column) -> Column:
     """Age as ``trunc(ceil(elapsed days) / 365.25)``.
 
     Elapsed days run from the birth date at 00:00 to ``as_of`` and are rounded up, so this

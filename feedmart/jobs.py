@@ -264,3 +264,10 @@ def incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return run(spark, t.feed_files, t.order_lines, t.payment_docs, t.customers, t.goods,
                work_area(spark, "incremental_upsert"))
+
+
+def final_target_direct(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed target after every delivery, computed in one pass instead of replayed."""
+    from feedmart.plans.loads import final_target
+    t = Tables(spark, folder)
+    return final_target(t.feed_files, t.order_lines, t.payment_docs, t.customers, t.goods)

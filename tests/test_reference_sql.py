@@ -45,6 +45,7 @@ CASES = {
     "top_services": (jobs.top_services, vsql.TOP_SERVICES_SQL),
     "delivery_replay": (jobs.delivery_replay, osql.FINAL_TARGET_SQL),
     "incremental_upsert": (jobs.incremental_upsert, osql.FINAL_TARGET_SQL),
+    "final_target_direct": (jobs.final_target_direct, osql.FINAL_TARGET_SQL),
 }
 
 
