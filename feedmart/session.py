@@ -54,15 +54,6 @@ def work_area(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local folder can be handled by Python's os module."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, asked through Hadoop so that any file system works."""
     jvm = spark.sparkContext._jvm
@@ -71,8 +62,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_local(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path
-
-
-__all__ = ["build_session", "work_area", "path_exists", "local_path", "is_local", "DEFAULT_CONF"]
+__all__ = ["build_session", "work_area", "path_exists", "DEFAULT_CONF"]
