@@ -174,20 +174,24 @@ def publish_regional_series(spark, source, root: str) -> DataFrame:
     valid downloads were unusable goes to ``root/rejected`` (invalid JSON is reported by
     :func:`malformed_documents`).
 
-    The series is materialised once as the current extract; the dated copy is read back from it.
+    The series is materialised once as the current extract; the dated copy is read back from it
+    and stamped with the chosen download's fetch day (one value, collected).
     """
-    from feedmart.schemas import SNAPSHOT_SCHEMA
+    from feedmart.functions.scalar import as_of_literal
+    from feedmart.schemas import SERIES_SCHEMA
     from feedmart.sinks.files import read_csv, write_csv_current, write_csv_snapshot
     p = _parsed(source)
     required_fields(p).write.mode("overwrite").parquet(f"{root}/rejected")
     usable, entries = usable_downloads(p)
     chosen = newest_usable(usable)
-    rows = series_rows(chosen.withColumn("snapshot_date", F.to_date("fetched_at")), entries)
     current = f"{root}/current"
-    write_csv_current(rows.select(*SERIES_COLUMNS, "snapshot_date").orderBy("date"), current)
-    published = read_csv(spark, current, SNAPSHOT_SCHEMA)
-    write_csv_snapshot(published, f"{root}/daily")
-    return published.select(*SERIES_COLUMNS).orderBy("date")
+    write_csv_current(series_rows(chosen, entries).select(*SERIES_COLUMNS).orderBy("date"), current)
+    published = read_csv(spark, current, SERIES_SCHEMA)
+    fetched = chosen.select("fetched_at").collect()
+    if fetched:
+        day = as_of_literal(fetched[0]["fetched_at"]).cast("date")
+        write_csv_snapshot(published.withColumn("snapshot_date", day), f"{root}/daily")
+    return published.orderBy("date")
 
 
 def publish_series_snapshots(spark, source, root: str) -> DataFrame:

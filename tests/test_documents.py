@@ -134,3 +134,19 @@ def test_snapshots_take_each_days_last_usable_download(spark):
                          (3, D1 + dt.timedelta(hours=9), broken), (4, D2, early)])
     got = {(r["snapshot_date"], r["infected"]) for r in series_snapshots(docs).collect()}
     assert got == {(dt.date(2020, 6, 1), 2), (dt.date(2020, 6, 2), 1)}
+
+
+def test_daily_job_publishes_current_and_dated_extracts(spark, scratch):
+    import glob
+
+    from feedmart.plans.series import publish_regional_series
+    docs = _stat(spark, [(1, D1, _download({"1": _region("A, \"quoted\"", 1, [1, 2, 3], [0, 0, 0], [])})),
+                         (2, D2, _download({"1": _region("A", 1, [], [0, 0, 0])}))])
+    rows = publish_regional_series(spark, docs, scratch).collect()
+    assert [r["infected"] for r in rows] == [1, 2, 3]
+    assert rows[0]["region"] == 'A, "quoted"'
+    header = open(sorted(glob.glob(f"{scratch}/current/part-*.csv"))[0], encoding="utf-8").readline().strip()
+    assert header == "date,infected,recovered,dead,region"
+    assert glob.glob(f"{scratch}/daily/snapshot_date=2020-06-01/part-*.csv")
+    rejected = sorted((r["doc_id"], r["field"]) for r in spark.read.parquet(f"{scratch}/rejected").collect())
+    assert rejected == [(2, "cases"), (2, "deaths")]

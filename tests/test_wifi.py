@@ -88,3 +88,12 @@ def test_key_uniqueness_estimates(spark, sf001):
     for name, (rows, distinct) in exact.items():
         assert got[name][0] == rows
         assert abs(got[name][1] - distinct) <= 0.05 * distinct
+
+
+def test_cells_with_a_repeated_key_still_count_as_objects(spark):
+    catalog = spark.createDataFrame([(1, 121, "Wi-Fi")], "dataset_id long, category_id int, caption string")
+    # A hand-made cells value with a repeated key.
+    rows = spark.createDataFrame([(1, 1, '{"Location": "a, b", "Location": "c, d", "NumberOfAccessPoints": 1}')],
+                                 "global_id long, dataset_id long, cells string")
+    got = wifi_points(catalog, rows).collect()[0]
+    assert got["has_location"] is True
