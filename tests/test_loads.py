@@ -44,7 +44,7 @@ def test_a_repeated_uuid_fails_the_whole_load(spark, scratch):
     write_stage(customers.unionByName(customers.limit(1).withColumn("id", F.lit(-1).cast("long"))), stage, "customers2")
     spark.read.parquet(f"{stage}/customers2").write.mode("overwrite").parquet(f"{stage}/customers")
     result = run_load(spark, stage, f"{scratch}/target", AS_OF)
-    assert not result.written and result.bad_keys
+    assert not result.written and result.bad_keys.count() >= 1
     assert latest_version(spark, f"{scratch}/target") is None
 
 
