@@ -30,11 +30,16 @@ def approx_top_counts(df: DataFrame, column: str, k: int, max_tracked: int = 10_
 
 
 def _misra_gries(counters: dict, capacity: int) -> dict:
-    """Shrink to at most ``capacity`` counters by subtracting the (capacity+1)-th largest."""
+    """Shrink to the ``capacity`` largest counters, each less the (capacity+1)-th largest value.
+
+    Counters that drop to zero are kept, so a flat distribution still leaves ``capacity``
+    candidates; estimates stay within total / (capacity + 1) below the truth.
+    """
     if len(counters) <= capacity:
         return counters
-    cut = sorted(counters.values(), reverse=True)[capacity]
-    return {key: value - cut for key, value in counters.items() if value > cut}
+    ranked = sorted(counters.items(), key=lambda kv: kv[1], reverse=True)
+    cut = ranked[capacity][1]
+    return {key: value - cut for key, value in ranked[:capacity]}
 
 
 def _summarise(key: str, weight: str, capacity: int):

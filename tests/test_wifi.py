@@ -97,3 +97,11 @@ def test_cells_with_a_repeated_key_still_count_as_objects(spark):
                                  "global_id long, dataset_id long, cells string")
     got = wifi_points(catalog, rows).collect()[0]
     assert got["has_location"] is True
+
+
+def test_weighted_summary_keeps_k_candidates_on_a_flat_distribution(spark):
+    from feedmart.operators.approx import approx_top_weights
+    flat = spark.createDataFrame([(f"s{i}", 1) for i in range(300)], "street string, points long").repartition(2)
+    got = approx_top_weights(flat, "street", "points", 5, capacity=20).collect()
+    assert len(got) == 5
+    assert all(0 <= r["points"] <= 1 for r in got)
