@@ -11,6 +11,9 @@ shuffle of the lines:
   accounted for by its lines plus one newline each only when nothing was dropped. Any other
   difference (a BOM, carriage returns) means the raw header is not the expected text, and the
   file is rejected whole.
+- Compressed files (``.gz``, ``.bz2`` and the like) report their compressed size, so the byte
+  accounting cannot apply to them; their header is checked on the decoded text alone, where a
+  byte-order mark cannot be seen.
 - Accepted data lines are parsed with ``from_csv`` against the declared schema: quotes doubled
   inside quoted fields, spaces kept, an empty unquoted field is null.
 """
@@ -26,6 +29,8 @@ from feedmart.operators.quality import header_report
 from feedmart.schemas import EXPECTED_ORDER_HEADER, ORDER_COLUMNS, ORDER_CSV_DDL
 
 CSV_READ_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "", "mode": "PERMISSIVE"}
+# File name endings of the compression codecs Spark decodes on read.
+COMPRESSED_SUFFIXES = (".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".xz")
 
 
 @dataclass
@@ -76,8 +81,9 @@ def scan_order_files(spark: SparkSession, paths: list[str] | str, catalog: DataF
     # and the reported header show the raw first line.
     raw_header = F.when(F.col("unaccounted").isin(2, 3), F.concat(F.lit("﻿"), F.col("first_line"))).otherwise(
         F.col("first_line"))
+    compressed = F.lower("file_name").rlike("(" + "|".join("\\" + x for x in COMPRESSED_SUFFIXES) + ")$")
     files = files.withColumn("header", raw_header).withColumn(
-        "clean", F.col("unaccounted").isin(0, -1))
+        "clean", F.col("unaccounted").isin(0, -1) | compressed)
     if catalog is not None:
         files = files.join(catalog.select("file_id", "file_name"), "file_name", "left")
     else:

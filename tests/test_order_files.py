@@ -72,3 +72,15 @@ def test_line_positions_survive_file_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(got) == [(i, i) for i in range(1, 4001)]
     assert rejected == ["bom_big.csv"]
+
+
+def test_compressed_deliveries_are_read(spark, scratch):
+    import gzip
+    folder = os.path.join(scratch, "gz")
+    os.makedirs(folder)
+    with gzip.open(os.path.join(folder, "packed.csv.gz"), "wt", encoding="utf-8", newline="") as fh:
+        fh.write(EXPECTED_ORDER_HEADER + "\n1,u1,t,2020-06-05T15:27:34,1,n,e\n2,u2,t,2020-06-05T15:27:34,2,n,e\n")
+    catalog = spark.createDataFrame([(9, "packed.csv.gz")], "file_id long, file_name string")
+    scan = scan_order_files(spark, folder, catalog)
+    assert sorted((r["file_id"], r["line_no"], r["id"]) for r in scan.lines.collect()) == [(9, 1, 1), (9, 2, 2)]
+    assert scan.rejected.count() == 0
