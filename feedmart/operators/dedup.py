@@ -2,9 +2,10 @@
 
 ``dropDuplicates`` keeps an arbitrary row, so "first" needs an order. Both operators pack the
 order columns and the payload into one struct and take its ``min`` (or ``max``) per key. That
-is an ordinary hash aggregate: each task pre-aggregates its rows before the shuffle, so a key
-holding a third of all rows still ships one row per task, not the whole group, and no window
-has to sort a hot key's rows in one task.
+is an ordinary partial-then-final aggregate (sort-based, as struct buffers have variable
+width): each task pre-aggregates its rows before the shuffle, so a key holding a third of all
+rows still ships one row per task, not the whole group, and no window has to sort a hot key's
+rows in one task.
 """
 
 from __future__ import annotations
