@@ -91,3 +91,25 @@ def test_streaming_orders_dataset_restarts_without_loss_or_doubles(spark, scratc
     final = stream_orders_dataset(spark, pattern, t.feed_files, t.customers, t.goods, AS_OF, root)
     expected = orders_dataset(t.feed_files, t.order_lines, t.payment_docs, t.customers, t.goods, AS_OF)
     assert _rows(final) == _rows(expected)
+
+
+def test_one_pass_target_equals_the_replay_when_a_duplicate_appears_midway(spark, scratch):
+    from feedmart.plans import orders as o
+    from feedmart.plans.loads import final_target, replay_deliveries
+    t = Tables(spark, _sf0001())
+    last_at = t.feed_files.agg(F.max("delivered_at")).collect()[0][0]
+    present = (o.dedup_orders_timed(t.feed_files, t.order_lines)
+               .join(o.payment_state(t.payment_docs).select("uuid"), "uuid")
+               .join(o.dedup_goods(t.goods).select(F.col("name").alias("good_title")), "good_title")
+               .join(t.customers.select("email"), "email"))
+    firsts = present.groupBy("email").agg(F.min("delivered_at").alias("first_at"))
+    email = firsts.where(F.col("first_at") == F.lit(last_at)).orderBy("email").limit(1).collect()[0]["email"]
+    # An extra customer row sharing that buyer's e-mail, made up for the test.
+    twin = t.customers.where(F.col("email") == email).limit(1).withColumn("id", F.lit(-1).cast("long"))
+    customers = t.customers.unionByName(twin)
+    replayed = replay_deliveries(spark, t.feed_files, t.order_lines, t.payment_docs, customers, t.goods,
+                                 f"{scratch}/replay").target
+    direct = final_target(t.feed_files, t.order_lines, t.payment_docs, customers, t.goods)
+    clean = final_target(t.feed_files, t.order_lines, t.payment_docs, t.customers, t.goods)
+    assert _rows(replayed) == _rows(direct)
+    assert 0 < direct.count() < clean.count()
