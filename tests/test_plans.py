@@ -40,3 +40,10 @@ def test_delivery_filter_reaches_the_parquet_scan(spark, sf001, scratch):
 def test_street_points_plan_is_all_jvm(spark, sf001):
     plan = _plan(jobs.street_points(spark, sf001))
     assert "EvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_statistics_reports_read_the_staged_parse_without_python(spark, sf001, scratch):
+    from feedmart.plans.series import series_all_fetches, stage_statistics
+    parsed = stage_statistics(spark, Tables(spark, sf001).stat_docs, f"{scratch}/parsed")
+    plan = _plan(series_all_fetches(parsed))
+    assert "EvalPython" not in plan and "CartesianProduct" not in plan
