@@ -105,7 +105,7 @@ def fit(docs: DataFrame, id_col: str, text_col: str, lang_col: str, per_language
     tables: list[dict[str, int]] = []
     rows: list[np.ndarray] = []
     for terms, least in ((words, 3), (grams, 2)):
-        found = terms.where(F.col("n") >= least).toPandas()
+        found = terms.where(F.col("n") >= least).toArrow().to_pandas()
         codes, names = pd.factorize(found["term"], sort=True)
         counted = np.full((len(names), len(languages)), 0.5)
         np.add.at(counted, (codes, found["lang"].map(place).to_numpy(int)), found["n"].to_numpy(float))

@@ -107,7 +107,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_co
         per_label: int = 3000, dimensions: int = 64, neighbours: int = 15) -> NeighbourVotes:
     """Learn from up to ``per_label`` labelled documents of each label."""
     sample = labelled_sample(labels, docs, id_col, text_col, label_col, per_label)
-    rows = sample.mapInPandas(_term_batches, "id long, terms binary, label int, weight double").toPandas()
+    rows = sample.mapInPandas(_term_batches, "id long, terms binary, label int, weight double").toArrow().to_pandas()
     rows = rows.sort_values("id", kind="stable")
     if rows.empty:
         none = np.zeros((0, dimensions), np.float32)
