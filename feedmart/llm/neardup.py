@@ -192,7 +192,8 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = 5,
         out = pd.DataFrame({"a": ids, "b": found})
         return out[out["a"] != out["b"]]
 
-    confirmed = (texts.join(tasks, "id").groupBy("family", "low", "high")
+    # The members grow with the corpus, so texts meet them by id at every size, not by broadcast.
+    confirmed = (texts.join(tasks.hint("merge"), "id").groupBy("family", "low", "high")
                  .applyInPandas(confirm, "a long, b long"))
     repeated = copies.groupBy("id").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     same_id = copies.join(repeated, "id", "left_semi").select(F.col("id").alias("a"), F.col("node").alias("b"))

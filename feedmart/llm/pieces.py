@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 COMMIT_EVERY = 64
-CACHED_CHUNKS = 400_000
+CACHED_WORDS = 250_000
 CACHED_PAIRS = 400_000
 
 
@@ -38,14 +38,21 @@ class PieceCodec:
         self.ids = {source.id_to_piece(i): i for i in plain}
         # Merges with a lower rank come first.
         self.ranks = {source.id_to_piece(i): -source.get_score(i) for i in plain}
-        self.beginnings = {piece[:n] for piece in self.ids for n in range(1, len(piece) + 1)}
+        # The pieces as a tree of characters; "" holds the piece that ends at a node.
+        self.tree: dict = {}
+        for piece in self.ids:
+            node = self.tree
+            for letter in piece:
+                node = node.setdefault(letter, {})
+            node[""] = piece
         self.surface = [b""] * len(every)
         for piece, i in self.ids.items():
             self.surface[i] = piece.encode()
         for byte, i in self.bytes.items():
             self.surface[i] = bytes([byte])
-        self.chunks: dict[str, bytes] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.words: dict[str, bytes] = {}
+        self.follows: dict[str, dict[str, bool]] = {}
+        self.known_pairs = 0
         self.last_merges: dict[str, tuple[str, ...] | None] = {}
 
     def halves(self, piece: str) -> tuple[str, ...] | None:
@@ -80,32 +87,38 @@ class PieceCodec:
             else:
                 due, right = self.ranks[right] + 0.5, b[0]
 
+    def _follows(self, before: str, piece: str) -> bool:
+        """Whether ``piece`` can come after ``before``, or first if that is empty."""
+        return self.halves(piece) is not None and (not before or self.apart(before, piece))
+
     def _piece_ids(self, piece: str) -> list[int]:
         own = self.ids.get(piece)
         return [own] if own is not None else [self.bytes[b] for b in piece.encode("utf-8", "replace")]
 
     def search(self, text: str) -> Iterator[int]:
         """Ids of ``text``, given out as soon as they are final."""
-        ids, beginnings, pairs = self.ids, self.beginnings, self.pairs
         last, back = {0: ""}, {}  # per position: the piece that ends there, and its start
         done, size = 0, len(text)
         for start in range(size):
-            before = last[start]
-            for end in range(start + 1, size + 1):
-                piece = text[start:end]
-                if end > start + 1 and piece not in ids:
-                    if piece in beginnings:
-                        continue
+            before, node, end = last[start], self.tree, start
+            follows = self.follows.get(before)
+            if follows is None:
+                follows = self.follows[before] = {}
+            while end < size:
+                node = node.get(text[end]) if node else None
+                end += 1
+                piece = text[start] if end == start + 1 else node.get("") if node else None
+                if piece is not None and end not in last:
+                    fits = follows.get(piece)
+                    if fits is None:
+                        fits = self._follows(before, piece)
+                        if self.known_pairs < CACHED_PAIRS:
+                            self.known_pairs += 1
+                            follows[piece] = fits
+                    if fits:
+                        last[end], back[end] = piece, start
+                if not node:
                     break
-                if end in last:
-                    continue
-                fits = pairs.get((before, piece))
-                if fits is None:
-                    fits = self.halves(piece) is not None and (not before or self.apart(before, piece))
-                    if len(pairs) < CACHED_PAIRS:
-                        pairs[before, piece] = fits
-                if fits:
-                    last[end], back[end] = piece, start
             if (start + 1) % COMMIT_EVERY == 0 or start + 1 == size:
                 alive = {k for k in last if k > start}
                 while len(alive) > 1:  # the farthest path steps back until all meet
@@ -127,15 +140,19 @@ class PieceCodec:
         """Ids of a text. No piece spans the start of a word, so frequent words are encoded once."""
         if not text:
             return np.zeros(0, np.int32)
-        out = []
-        for chunk in CHUNK.findall(SPACE + text.replace(" ", SPACE)):
-            ids = self.chunks.get(chunk)
-            if ids is None:
-                ids = np.fromiter(self.search(chunk), np.int32).tobytes()
-                if len(self.chunks) < CACHED_CHUNKS and len(chunk) < 100:
-                    self.chunks[chunk] = ids
-            out.append(ids)
-        return np.frombuffer(b"".join(out), np.int32)
+        words = text.split(" ")
+        if "" in words or SPACE in text:  # runs of spaces have pieces of their own
+            chunks = CHUNK.findall(SPACE + text.replace(" ", SPACE))
+            return np.concatenate([np.fromiter(self.search(c), np.int32) for c in chunks])
+        found = list(map(self.words.get, words))
+        if None in found:
+            for k, ids in enumerate(found):
+                if ids is None:
+                    word = words[k]
+                    found[k] = ids = np.fromiter(self.search(SPACE + word), np.int32).tobytes()
+                    if len(self.words) < CACHED_WORDS and len(word) < 100:
+                        self.words[word] = ids
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, without the space that encoding puts in front."""
