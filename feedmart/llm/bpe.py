@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 # The split pattern of byte-level BPE vocabularies of this kind.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 
 
 def _byte_letters() -> dict[str, int]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 LONGEST_GRAM = 4
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 
 @dataclass

@@ -19,13 +19,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.llm.batches import slices
 from feedmart.llm.components import connected_components
 from feedmart.llm.wordhash import mix, shingles, word_hashes
 from feedmart.session import work_area
 
 # The chance to miss a link at exactly the threshold similarity.
 MISS = 1e-6
-BATCH_SHINGLES = 200_000
+BATCH_SHINGLES = 50_000
 
 
 def band_shape(similarity: float) -> tuple[int, int]:
@@ -48,7 +49,7 @@ def super_minhash(sets: list[np.ndarray], size: int) -> np.ndarray:
     best = np.full(count * size, np.uint64(1 << 63), np.uint64)
     element = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
     base = np.repeat(np.arange(count), [len(s) for s in sets]) * size
-    order = np.tile(np.arange(size, dtype=np.uint16), (len(element), 1))
+    order = np.tile(np.arange(size, dtype=np.uint8 if size <= 256 else np.uint32), (len(element), 1))
     for step in range(size):
         draw = mix(element + np.uint64((2 * step + 1) * 0x9E3779B97F4A7C15 % (1 << 64)))
         pick = step + ((draw >> np.uint64(32)) * np.uint64(size - step) >> np.uint64(32)).astype(np.int64)
@@ -84,7 +85,7 @@ def band_keys(sets: list[np.ndarray], rows: int, bands: int) -> np.ndarray:
 
 def _signed(width: int, rows: int, bands: int):
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in slices(batches):
             sets = [shingles(w, width) for w in word_hashes(pdf["text"].tolist())]
             full = [k for k, s in enumerate(sets) if len(s)]
             keys: list = [None] * len(sets)

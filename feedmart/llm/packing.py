@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.llm.batches import slices
 from feedmart.llm.bpe import encoder
 from feedmart.session import work_area
 
@@ -129,7 +130,7 @@ def cut_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, size
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(definition.value).encode
         part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
-        for pdf in batches:
+        for pdf in slices(batches):
             rows = []
             for key, text in zip(pdf["id"], pdf["text"]):
                 ids = memoryview(encode(text or "") + end)

@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from feedmart.llm.batches import slices
+
 SPACE = "▁"
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 COMMIT_EVERY = 64
-CACHED_WORDS = 250_000
-CACHED_PAIRS = 400_000
+CACHED_WORDS = 200_000
+CACHED_PAIRS = 300_000
 
 
 class PieceCodec:
@@ -171,19 +173,24 @@ def _model(docs: DataFrame, path: str | None):
 
 
 def encode_pieces(docs: DataFrame, id_col: str, text_col: str, model: str | None = None) -> DataFrame:
-    """id and ``ids``, the SentencePiece ids, of every row. Null and empty texts have none.
+    """id, ``ids`` (the SentencePiece ids) and ``restored`` of every row.
 
-    Repeated rows and null ids keep their own result row. ``model`` is the path of a BPE model; by
-    default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    ``restored`` tells whether the ids decode to the same text; a text with the piece separator
+    itself comes back with spaces. Null and empty texts have no ids. Repeated rows and null ids keep
+    their own result row. ``model`` is the path of a BPE model; by default ``piece_bpe_32k.model`` in
+    the folder that TOKENIZER_DIR names.
     """
     shared = _model(docs, model)
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = codec(shared.value)
-        for texts in batches:
-            yield pd.Series([own.encode(t or "") for t in texts], dtype=object)
+        for texts in slices(batches):
+            texts = [t or "" for t in texts]
+            ids = [own.encode(t) for t in texts]
+            yield pd.DataFrame({"ids": ids, "restored": [own.decode(i) == t for i, t in zip(ids, texts)]})
 
-    return docs.select(F.col(id_col), F.pandas_udf(encode, "array<int>")(F.col(text_col)).alias("ids"))
+    encoded = F.pandas_udf(encode, "ids array<int>, restored boolean")(F.col(text_col))
+    return docs.select(F.col(id_col), encoded.alias("encoded")).select(id_col, "encoded.*")
 
 
 def decode_pieces(rows: DataFrame, id_col: str, ids_col: str = "ids", model: str | None = None) -> DataFrame:
@@ -192,7 +199,7 @@ def decode_pieces(rows: DataFrame, id_col: str, ids_col: str = "ids", model: str
 
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = codec(shared.value)
-        for many in batches:
+        for many in slices(batches):
             yield pd.Series(["" if ids is None else own.decode(np.asarray(ids, np.int64)) for ids in many], dtype=object)
 
     return rows.select(F.col(id_col), F.pandas_udf(decode, "string")(F.col(ids_col)).alias("text"))

@@ -9,7 +9,7 @@ from feedmart.llm import language, quality, toxicity
 from feedmart.llm.fingerprints import bin_codes, likeness, packed, with_next_row
 from feedmart.llm.neardup import near_duplicates
 from feedmart.llm.packing import pack_documents
-from feedmart.llm.pieces import decode_pieces, encode_pieces
+from feedmart.llm.pieces import encode_pieces
 from feedmart.llm.sampling import id_bucket
 from feedmart.llm.secrets import scan_secrets, span_list
 from feedmart.llm.vectorsearch import nearest_vectors
@@ -85,8 +85,5 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them gives its text back."""
-    docs = Tables(spark, folder).documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = encode_pieces(docs.select(F.struct("*").alias("row"), "text"), "row", "text")
-    decoded = decode_pieces(encoded.select(F.struct("*").alias("all"), "ids"), "all")
-    return decoded.select("all.row.doc_id", "all.ids", F.size("all.ids").alias("n_ids"),
-                          (F.col("text") == F.col("all.row.text")).alias("restored"))
+    encoded = encode_pieces(Tables(spark, folder).documents, "doc_id", "text")
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), "restored")
