@@ -23,10 +23,22 @@ from pyspark.sql import functions as F
 
 def approx_top_counts(df: DataFrame, column: str, k: int, max_tracked: int = 10_000,
                       count_name: str = "n") -> DataFrame:
-    """About the ``k`` most frequent values of ``column`` (nulls form a group) with estimates."""
+    """About the ``k`` most frequent values of ``column`` (nulls form a group) with estimates.
+
+    With far more distinct values than ``max_tracked``, the sketch may know fewer than ``k`` frequent
+    ones. All others are then rare, and the smallest of each of 64 hash buckets fill up the result,
+    with the estimate 1.
+    """
     sketch = df.select(F.expr(f"approx_top_k(`{column}`, {int(k)}, {int(max_tracked)})").alias("_top"))
-    return sketch.select(F.explode("_top").alias("_e")).select(
+    top = sketch.select(F.explode("_top").alias("_e")).select(
         F.col("_e.item").alias(column), F.col("_e.count").cast("long").alias(count_name))
+    # At most k values, so they fit any task.
+    known = F.broadcast(top.select(F.col(column).alias("_known")))
+    others = (df.select(column).join(known, F.col(column).eqNullSafe(F.col("_known")), "left_anti")
+              .groupBy(F.pmod(F.xxhash64(column), F.lit(64))).agg(F.min(F.struct(column)).alias("_least"))
+              .select(F.col(f"_least.{column}").alias(column), F.lit(1).cast("long").alias(count_name)))
+    ranked = top.withColumn("_turn", F.lit(0)).unionByName(others.withColumn("_turn", F.lit(1)))
+    return ranked.orderBy("_turn", F.desc(count_name), F.col(column).asc_nulls_last()).limit(k).drop("_turn")
 
 
 def _misra_gries(counters: dict, capacity: int) -> dict:

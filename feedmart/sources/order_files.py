@@ -7,10 +7,10 @@ shuffle of the lines:
   file order and ``monotonically_increasing_id`` grows by one per row. Ordering a file's splits
   by ``_metadata.file_block_start`` and adding up the row counts of the earlier splits gives
   every line its exact index. The split table has one row per split, not per line.
-- The text reader drops a UTF-8 byte-order mark and line-end bytes. A file's bytes are all
-  accounted for by its lines plus one newline each only when nothing was dropped. Any other
-  difference (a BOM, carriage returns) means the raw header is not the expected text, and the
-  file is rejected whole.
+- Lines end at newlines alone, so carriage returns stay in the text: one in the header makes it
+  a wrong header, one at the end of a data line is taken off. The text reader drops nothing but
+  a UTF-8 byte-order mark. A file's bytes are then not all accounted for by its lines plus one
+  newline each, its raw header is not the expected text, and the file is rejected whole.
 - Compressed files (``.gz``, ``.bz2`` and the like) report their compressed size, so the byte
   accounting cannot apply to them; their header is checked on the decoded text alone, where a
   byte-order mark cannot be seen.
@@ -46,7 +46,7 @@ class OrderFileScan:
 
 
 def _text_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    text = spark.read.text(paths)
+    text = spark.read.option("lineSep", "\n").text(paths)
     return text.select(
         "value",
         F.col("_metadata.file_path").alias("path"),
@@ -97,6 +97,6 @@ def scan_order_files(spark: SparkSession, paths: list[str] | str, catalog: DataF
     accepted = files.where("ok").select("path", "file_id")
     data = numbered.where(F.col("index") > 0).join(accepted, "path")
     parsed = data.select("file_id", F.col("index").alias("line_no"),
-                         F.from_csv("value", ORDER_CSV_DDL, CSV_READ_OPTIONS).alias("_row"))
+                         F.from_csv(F.regexp_replace("value", "\r$", ""), ORDER_CSV_DDL, CSV_READ_OPTIONS).alias("_row"))
     out = parsed.select("file_id", "line_no", *[F.col("_row")[c].alias(c) for c in ORDER_COLUMNS])
     return OrderFileScan(lines=out, files=files.drop("path"))

@@ -110,3 +110,13 @@ def test_sanity_report_and_alerts(spark):
     alerts = alert_rows(spark, report, "guarded_orders_load", "check_data").collect()
     assert [(a["input"], a["reason"]) for a in alerts] == [("transactions", "absent"), ("customers", "empty")]
     assert all("guarded_orders_load" in a["message"] and "check_data" in a["message"] for a in alerts)
+
+
+def test_approximate_top_counts_with_more_values_than_the_sketch_tracks(spark):
+    from feedmart.operators.approx import approx_top_counts
+    even = spark.range(15_000).selectExpr("concat('name', id) AS name")
+    rare = spark.range(30_000).selectExpr("concat('rare', id) AS name")
+    frequent = spark.range(9_000).selectExpr("concat('top', id % 3) AS name")
+    assert approx_top_counts(even, "name", 10).select("name").distinct().count() == 10
+    found = {r["name"]: r["n"] for r in approx_top_counts(rare.union(frequent), "name", 10).collect()}
+    assert len(found) == 10 and all(abs(found[f"top{k}"] - 3_000) <= 195 for k in range(3))

@@ -84,3 +84,11 @@ def test_compressed_deliveries_are_read(spark, scratch):
     scan = scan_order_files(spark, folder, catalog)
     assert sorted((r["file_id"], r["line_no"], r["id"]) for r in scan.lines.collect()) == [(9, 1, 1), (9, 2, 2)]
     assert scan.rejected.count() == 0
+
+
+def test_carriage_returns_in_data_lines_keep_the_file(spark, scratch):
+    _write(scratch, "crlf.csv", EXPECTED_ORDER_HEADER, ["1,u1,t,2020-06-05T15:27:34,1,n,e\r", "2,u2,a\rb,2020-06-05T15:27:34,1,n,e\r"])
+    _write(scratch, "header.csv", EXPECTED_ORDER_HEADER + "\r", ["3,u3,t,2020-06-05T15:27:34,1,n,e"])
+    scan = scan_order_files(spark, scratch)
+    assert sorted((r["line_no"], r["good_title"], r["email"]) for r in scan.lines.collect()) == [(1, "t", "e"), (2, "a\rb", "e")]
+    assert [r["file_name"] for r in scan.rejected.collect()] == ["header.csv"]
