@@ -25,7 +25,8 @@ from feedmart.llm.batches import slices
 SPACE = "▁"
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 COMMIT_EVERY = 64
-CACHED_WORDS = 200_000
+CACHED_WORDS = 150_000
+CACHED_PARTS = 250_000
 CACHED_PAIRS = 300_000
 
 
@@ -47,12 +48,15 @@ class PieceCodec:
             for letter in piece:
                 node = node.setdefault(letter, {})
             node[""] = piece
+        # Neighbouring characters that some piece holds; between any others a text can be cut.
+        self.joint = {a + b for piece in self.ids for a, b in zip(piece, piece[1:])}
         self.surface = [b""] * len(every)
         for piece, i in self.ids.items():
             self.surface[i] = piece.encode()
         for byte, i in self.bytes.items():
             self.surface[i] = bytes([byte])
         self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
         self.follows: dict[str, dict[str, bool]] = {}
         self.known_pairs = 0
         self.last_merges: dict[str, tuple[str, ...] | None] = {}
@@ -106,21 +110,22 @@ class PieceCodec:
             follows = self.follows.get(before)
             if follows is None:
                 follows = self.follows[before] = {}
-            while end < size:
-                node = node.get(text[end]) if node else None
+            while node and end < size:
+                node = node.get(text[end])
                 end += 1
+                if end in last:
+                    continue
                 piece = text[start] if end == start + 1 else node.get("") if node else None
-                if piece is not None and end not in last:
-                    fits = follows.get(piece)
-                    if fits is None:
-                        fits = self._follows(before, piece)
-                        if self.known_pairs < CACHED_PAIRS:
-                            self.known_pairs += 1
-                            follows[piece] = fits
-                    if fits:
-                        last[end], back[end] = piece, start
-                if not node:
-                    break
+                if piece is None:
+                    continue
+                fits = follows.get(piece)
+                if fits is None:
+                    fits = self._follows(before, piece)
+                    if self.known_pairs < CACHED_PAIRS:
+                        self.known_pairs += 1
+                        follows[piece] = fits
+                if fits:
+                    last[end], back[end] = piece, start
             if (start + 1) % COMMIT_EVERY == 0 or start + 1 == size:
                 alive = {k for k in last if k > start}
                 while len(alive) > 1:  # the farthest path steps back until all meet
@@ -138,20 +143,35 @@ class PieceCodec:
                 back = {k: v for k, v in back.items() if k > boundary}
                 done = boundary
 
+    def _chunk(self, chunk: str) -> bytes:
+        """Ids of a chunk as 32-bit numbers, cut where no piece can join its characters."""
+        found, begin = [], 0
+        for end in range(1, len(chunk) + 1):
+            if end < len(chunk) and chunk[end - 1:end + 1] in self.joint:
+                continue
+            part, begin = chunk[begin:end], end
+            ids = self.parts.get(part)
+            if ids is None:
+                ids = np.fromiter(self.search(part), np.int32).tobytes()
+                if len(self.parts) < CACHED_PARTS and len(part) < 100:
+                    self.parts[part] = ids
+            found.append(ids)
+        return b"".join(found)
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text. No piece spans the start of a word, so frequent words are encoded once."""
         if not text:
             return np.zeros(0, np.int32)
         words = text.split(" ")
         if "" in words or SPACE in text:  # runs of spaces have pieces of their own
-            chunks = CHUNK.findall(SPACE + text.replace(" ", SPACE))
-            return np.concatenate([np.fromiter(self.search(c), np.int32) for c in chunks])
+            found = map(self._chunk, CHUNK.findall(SPACE + text.replace(" ", SPACE)))
+            return np.frombuffer(b"".join(found), np.int32)
         found = list(map(self.words.get, words))
         if None in found:
             for k, ids in enumerate(found):
                 if ids is None:
                     word = words[k]
-                    found[k] = ids = np.fromiter(self.search(SPACE + word), np.int32).tobytes()
+                    found[k] = ids = self._chunk(SPACE + word)
                     if len(self.words) < CACHED_WORDS and len(word) < 100:
                         self.words[word] = ids
         return np.frombuffer(b"".join(found), np.int32)
