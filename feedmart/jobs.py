@@ -51,6 +51,16 @@ def payment_state(spark: SparkSession, folder: str) -> DataFrame:
     return o.payment_state(Tables(spark, folder).payment_docs)
 
 
+def payment_methods(spark: SparkSession, folder: str) -> DataFrame:
+    """Current payment method and payment time per order uuid."""
+    return o.payment_methods(Tables(spark, folder).payment_docs)
+
+
+def payment_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payment status an order had, with the time it stood."""
+    return o.payment_status_history(Tables(spark, folder).payment_docs)
+
+
 def payment_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Payment statuses that change between deliveries."""
     return o.payment_status_changes(Tables(spark, folder).payment_docs)

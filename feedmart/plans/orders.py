@@ -53,6 +53,25 @@ def payment_state(payment_docs: DataFrame) -> DataFrame:
     return latest.select("uuid", "success", "doc_id")
 
 
+def payment_methods(payment_docs: DataFrame) -> DataFrame:
+    """Current payment method and time per uuid, from the entry that gives its current status."""
+    entries, found = payment_entries(payment_docs), ["success", "method", "paid_at"]
+    return keep_last(entries, ["uuid"], ["delivered_at", "doc_id", -F.col("pos")], columns=found).select("uuid", *found)
+
+
+def payment_status_history(payment_docs: DataFrame) -> DataFrame:
+    """Periods in which a uuid's status stood: uuid, doc_id (starts it), success, valid_from, valid_to.
+
+    A uuid has at most one row per document here, so its window grows with deliveries, not with data.
+    """
+    by_time = Window.partitionBy("uuid").orderBy("delivered_at", "doc_id")
+    marked = first_entries(payment_docs).select(
+        "*", F.row_number().over(by_time).alias("n"), F.lag("success").over(by_time).alias("before"))
+    starts = marked.where((F.col("n") == 1) | ~F.col("success").eqNullSafe(F.col("before")))
+    return starts.select("uuid", "doc_id", "success", F.col("delivered_at").alias("valid_from"),
+                         F.lead("delivered_at").over(by_time).alias("valid_to"))
+
+
 def first_entries(payment_docs: DataFrame) -> DataFrame:
     """Per (document, uuid) the entry with the smallest position, with the document's time."""
     entries = payment_entries(payment_docs)

@@ -1,9 +1,8 @@
 """Keyed and nested JSON documents delivered as one text per row.
 
-Each row holds one whole document. The strict validity check decides quarantine; Spark's
-``from_json`` then extracts fields. Parsing a document into ``map<string,string>`` keeps every
-entry in written order, repeated keys included, and keeps each value as its JSON text so that
-one odd value cannot null the rest of the document.
+Each row holds one whole document. A strict validity check decides quarantine. Reading a document
+as ``map<string,string>`` keeps every entry in written order, repeated keys included, and keeps
+each value as its JSON text, so that one odd value cannot null the rest of the document.
 """
 
 from __future__ import annotations
@@ -11,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.functions.json_check import STRICT_JSON, is_json_object
+from feedmart.functions.json_text import (STRICT_JSON, boolean_value, field, is_json_object, json_fields, plain_text,
+                                          signed_json, string_value)
+
+PAID_AT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def with_validity(docs: DataFrame, body: str = "body") -> DataFrame:
@@ -19,28 +21,29 @@ def with_validity(docs: DataFrame, body: str = "body") -> DataFrame:
     return docs.withColumn("valid", is_json_object(body))
 
 
-def json_entries(text: Column) -> Column:
-    """The entries of a JSON object text as ``map<string,string>``, values kept as JSON text."""
-    return F.from_json(text, "map<string,string>", STRICT_JSON)
-
-
-def json_field(text: Column, name: str, ddl_type: str) -> Column:
-    """Field ``name`` of a JSON object text, when it has JSON type ``ddl_type``; else null."""
-    return F.from_json(text, f"struct<`{name}`: {ddl_type}>", STRICT_JSON)[name]
+def json_entries(signed: Column) -> Column:
+    """The entries of a signed JSON object as ``map<string,string>``, keys and values still signed."""
+    return F.from_json(signed, "map<string,string>", STRICT_JSON)
 
 
 def payment_entries(payment_docs: DataFrame) -> DataFrame:
     """One row per key-value entry of each valid payment document, repeated keys included.
 
     Columns: doc_id, delivered_at, pos (0-based place of the entry in its document), uuid (the
-    key exactly as written) and success (the value's ``success`` when it is a JSON boolean,
-    else null). Invalid documents give no rows; see :func:`invalid_documents`.
+    key exactly as written), success (when it is a JSON boolean), method (when it is a string) and
+    paid_at (when it is a string like 2020-06-01T10:00:00 that names a real time); else null.
+    Invalid documents give no rows; see :func:`invalid_documents`.
     """
     valid = with_validity(payment_docs.select("doc_id", "delivered_at", "body")).where("valid")
-    entries = valid.select("doc_id", "delivered_at", F.posexplode(json_entries(F.col("body"))).alias("pos", "uuid", "value"))
-    return entries.select(
-        "doc_id", "delivered_at", F.col("pos").cast("int").alias("pos"), "uuid",
-        json_field(F.col("value"), "success", "boolean").alias("success"))
+    entries = valid.select("doc_id", "delivered_at",
+                           F.posexplode(json_entries(signed_json("body"))).alias("pos", "uuid", "value"))
+    read = entries.select("doc_id", "delivered_at", F.col("pos").cast("int").alias("pos"), plain_text(F.col("uuid")).alias("uuid"),
+                          json_fields(F.col("value"), "success", "method", "paid_at").alias("entry"))
+    paid_at = string_value(field(F.col("entry"), "paid_at"))
+    return read.select(
+        "doc_id", "delivered_at", "pos", "uuid", boolean_value(field(F.col("entry"), "success")).alias("success"),
+        string_value(field(F.col("entry"), "method")).alias("method"),
+        F.when(paid_at.rlike(PAID_AT), paid_at.try_cast("timestamp_ntz")).alias("paid_at"))
 
 
 def invalid_documents(docs: DataFrame, source: str, received_at: str) -> DataFrame:

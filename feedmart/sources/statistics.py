@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.functions.json_check import STRICT_JSON
+from feedmart.functions.json_text import (STRICT_JSON, STRING_SIGN, field, integer_value, json_fields, plain_text,
+                                          signed_json)
 from feedmart.operators.dedup import keep_first
 from feedmart.schemas import MAX_REGION_POPULATION
 from feedmart.sources.documents import json_entries, with_validity
@@ -19,28 +20,28 @@ from feedmart.sources.documents import json_entries, with_validity
 SERIES_NAMES = ("cases", "cured", "deaths")
 
 
-def _array_text(text: Column) -> Column:
-    """The elements of a JSON array text as texts; null when the text is not an array."""
-    return F.when(F.ltrim(text).startswith("["), F.from_json(text, "array<string>", STRICT_JSON))
+def _elements(signed: Column) -> Column:
+    """The elements of a signed JSON array, still signed; null when it is not an array."""
+    return F.when(signed.startswith("["), F.from_json(signed, "array<string>", STRICT_JSON))
 
 
 def _values(elements: Column) -> Column:
     """Field ``v`` of each series element when it is a JSON integer, else null."""
-    return F.transform(elements, lambda e: F.from_json(e, "struct<v: bigint>", STRICT_JSON)["v"])
+    return F.transform(elements, lambda e: integer_value(field(json_fields(e, "v"), "v")))
 
 
 def parse_downloads(stat_docs: DataFrame) -> DataFrame:
     """One row per download: doc_id, fetched_at, valid, dates (array, null when absent or not an
-    array), data_text (the JSON text of stat_struct.data when it is an object, else null)."""
+    array), data_text (stat_struct.data as signed JSON when it is an object, else null)."""
     docs = with_validity(stat_docs.select("doc_id", "fetched_at", "body"))
-    top = F.from_json("body", "struct<stat_struct: string>", STRICT_JSON)["stat_struct"]
-    inner = F.from_json(top, "struct<dates: string, data: string>", STRICT_JSON)
-    parsed = docs.select("doc_id", "fetched_at", "valid", inner.alias("_ss"))
-    data_text = F.col("_ss.data")
+    top = field(json_fields(signed_json("body"), "stat_struct"), "stat_struct")
+    parsed = docs.select("doc_id", "fetched_at", "valid", json_fields(top, "dates", "data").alias("_ss"))
+    data_text = field(F.col("_ss"), "data")
     # ``valid`` is referenced once, so the check runs once per document; callers filter on it.
     return parsed.select(
-        "doc_id", "fetched_at", "valid", _array_text(F.col("_ss.dates")).alias("dates"),
-        F.when(F.ltrim(data_text).startswith("{"), data_text).alias("data_text"))
+        "doc_id", "fetched_at", "valid",
+        F.transform(_elements(field(F.col("_ss"), "dates")), plain_text).alias("dates"),
+        F.when(data_text.startswith("{"), data_text).alias("data_text"))
 
 
 def region_entries(downloads: DataFrame) -> DataFrame:
@@ -54,21 +55,21 @@ def region_entries(downloads: DataFrame) -> DataFrame:
     (population <= 25,000,000).
     """
     exploded = downloads.where(F.col("data_text").isNotNull()).select(
-        "doc_id", F.posexplode(json_entries(F.col("data_text"))).alias("pos", "region_id", "entry"))
+        "doc_id", F.posexplode(json_entries(F.col("data_text"))).alias("pos", "key", "entry")).select(
+        "doc_id", "pos", plain_text(F.col("key")).alias("region_id"), "entry")
     first = keep_first(exploded, ["doc_id", "region_id"], ["pos"], columns=["entry"])
-    entry = F.col("entry")
-    fields = F.from_json(entry, "struct<info: string, cases: string, cured: string, deaths: string>", STRICT_JSON)
-    info = F.from_json(fields["info"], "struct<name: string, population: string>", STRICT_JSON)
-    population = F.from_json(fields["info"], "struct<population: bigint>", STRICT_JSON)["population"]
+    fields = json_fields(F.col("entry"), "info", *SERIES_NAMES)
+    info = json_fields(field(fields, "info"), "name", "population")
+    keys = F.map_keys(json_entries(F.col("entry")))
     cols = [
         "doc_id", "region_id",
-        info["name"].alias("name"),
-        population.alias("population"),
-        info["population"].isNotNull().alias("population_given"),
-        F.coalesce(F.array_contains(F.json_object_keys(entry), "deaths"), F.lit(False)).alias("has_deaths"),
+        plain_text(field(info, "name")).alias("name"),
+        integer_value(field(info, "population")).alias("population"),
+        field(info, "population").isNotNull().alias("population_given"),
+        F.coalesce(F.array_contains(keys, STRING_SIGN + "deaths"), F.lit(False)).alias("has_deaths"),
     ]
     for name in SERIES_NAMES:
-        cols.append(fields[name].isNotNull().alias(f"{name}_given"))
-        cols.append(_values(_array_text(fields[name])).alias(name))
+        cols.append(field(fields, name).isNotNull().alias(f"{name}_given"))
+        cols.append(_values(_elements(field(fields, name))).alias(name))
     parsed = first.select(*cols)
     return parsed.withColumn("kept", F.col("population") <= F.lit(MAX_REGION_POPULATION))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from feedmart.plans.orders import payment_state, payment_status_changes
+from feedmart.plans.orders import payment_methods, payment_state, payment_status_changes, payment_status_history
 from feedmart.plans.series import (malformed_documents, region_report, regional_series, required_fields,
                                    series_snapshots)
 from feedmart.sources.documents import payment_entries
@@ -28,6 +28,37 @@ def test_payment_entries_keep_repeated_keys_positions_and_json_types(spark):
         (6, "f", None)]
 
 
+def test_strings_holding_json_are_no_objects(spark):
+    # Bodies with JSON inside strings, made up for the test.
+    body = json.dumps({"a": json.dumps({"success": True}), "b": {"success": True, "note": 'say "x" \\'}, 'q"': {"success": False}})
+    repeated = '{"a": {"success": true, "x": 1, "x": 2}, "b": {"success": false}}'
+    rows = payment_entries(_docs(spark, [(1, D1, body), (2, D2, repeated)])).orderBy("doc_id", "pos").collect()
+    assert [(r["uuid"], r["success"]) for r in rows] == [("a", None), ("b", True), ('q"', False), ("a", True), ("b", False)]
+    good = _region("A", 100, [1], [0], [0])
+    downloads = [{"stat_struct": {"dates": '["2020-03-12"]', "data": {"1": good}}},
+                 {"stat_struct": {"dates": ["2020-03-12"], "data": json.dumps({"1": good})}},
+                 {"stat_struct": {"dates": ["2020-03-12"], "data": {"1": {**good, "info": json.dumps(good["info"])}}}}]
+    found = required_fields(_stat(spark, [(i, D1, d) for i, d in enumerate(downloads)])).collect()
+    assert sorted((r["doc_id"], r["region_id"], r["field"]) for r in found) == [
+        (0, None, "stat_struct.dates"), (1, None, "stat_struct.data"), (2, "1", "info.name"), (2, "1", "info.population")]
+
+
+def test_payment_method_and_time_come_from_the_current_entry(spark):
+    docs = _docs(spark, [
+        (1, D1, '{"u": {"success": false, "method": "card", "paid_at": "2020-05-31T09:00:00"}, "v": {"method": "cash"}}'),
+        (2, D2, '{"u": {"success": true, "method": 5, "paid_at": "2020-02-30T09:00:00"}, "w": {"paid_at": "2020-06-01T23:59:59"}}')])
+    got = {r["uuid"]: (r["success"], r["method"], r["paid_at"]) for r in payment_methods(docs).collect()}
+    assert got == {"u": (True, None, None), "v": (None, "cash", None), "w": (None, None, dt.datetime(2020, 6, 1, 23, 59, 59))}
+
+
+def test_status_history_has_no_gap(spark):
+    bodies = ['{"u": {"success": false}}', '{"u": {"success": false}, "v": {}}', '{"u": {"success": true}}', '{"u": {}}']
+    docs = _docs(spark, [(i, D1 + dt.timedelta(days=i), b) for i, b in enumerate(bodies)])
+    day = lambda i: D1 + dt.timedelta(days=i)
+    assert sorted(map(tuple, payment_status_history(docs).collect()), key=lambda r: r[:2]) == [
+        ("u", 0, False, day(0), day(2)), ("u", 2, True, day(2), day(3)), ("u", 3, None, day(3), None), ("v", 1, None, day(1), None)]
+
+
 def test_invalid_documents_are_set_aside(spark):
     # Truncated and padded bodies made up for the test.
     docs = _docs(spark, [(1, D1, '{"a": {"success": true}}'), (2, D2, '{"a": {"success": fal'),

@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from feedmart.functions.json_check import json_text_is_object
+from feedmart.functions.json_text import is_json_object
 from feedmart.functions.scalar import age_years, contains_ci, round_half_even, second_token
 
 
@@ -50,17 +50,9 @@ def test_contains_ci_ignores_case_but_not_look_alikes(spark):
     assert _one(spark, rows, "s string", contains_ci("s", "wi-fi")) == [True, True, False, False, False, False, None]
 
 
-def test_json_object_check_is_strict():
+def test_json_object_check_is_strict(spark):
     # Corrupted document bodies made up for the test.
-    assert json_text_is_object('{"a": 1, "a": 2}')
-    assert json_text_is_object('  {"a": {"success": true}}  ')
-    assert not json_text_is_object('{"a": 1} trailing')
-    assert not json_text_is_object('{"a": 1}}')
-    assert not json_text_is_object('{"a": 1}{"b": 2}')
-    assert not json_text_is_object('{"a": 1')
-    assert not json_text_is_object("{'a': 1}")
-    assert not json_text_is_object('{"a": NaN}')
-    assert not json_text_is_object("[1, 2]")
-    assert not json_text_is_object('"text"')
-    assert not json_text_is_object("")
-    assert not json_text_is_object(None)
+    good = ['{"a": 1, "a": 2}', '  {"a": {"success": true}}  ', "{}", '\n\t{"a": "}"}\r\n', '{"a": "\\"x\\\\"}']
+    bad = ['{"a": 1} trailing', '{"a": 1}}', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', '{"a": 1},', '{"a": 1', "{'a': 1}",
+           '{"a": NaN}', '{"a": 01}', '{"a": 1,}', "[1, 2]", '"text"', "", "null", None]
+    assert _one(spark, [(x,) for x in good + bad], "s string", is_json_object("s")) == [True] * len(good) + [False] * len(bad)

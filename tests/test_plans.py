@@ -16,8 +16,7 @@ def _plan(df) -> str:
 def test_orders_dataset_plan(spark, sf001):
     plan = _plan(jobs.orders_dataset(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "BatchEvalPython" not in plan
-    assert plan.count("ArrowEvalPython") == 1
+    assert "EvalPython" not in plan
     assert "partial_min" in plan and "partial_max" in plan
     assert "Window" not in plan
 

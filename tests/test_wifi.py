@@ -7,6 +7,7 @@ import json
 from feedmart import jobs
 from feedmart.plans.wifi import approx_top_streets, street_points, top_streets, wifi_datasets, wifi_points
 from feedmart.sources.tables import Tables
+from feedmart.sources.wifi import access_point_rows
 
 
 def _tables(spark):
@@ -45,6 +46,15 @@ def test_selection_and_typed_rows(spark):
     assert got[22] == (False, None, None)
 
 
+def test_repeated_keys_and_trailing_text(spark):
+    # Odd cells made up for the test.
+    cells = ['{"Location": "a, b", "x": 1, "x": 2, "NumberOfAccessPoints": 3}', '{"Location": "a, b"} x', None,
+             '{"Location": {"a": 1}, "NumberOfAccessPoints": "3"}', '{"NumberOfAccessPoints": 3000000000}']
+    rows = spark.createDataFrame([(i, 1, c) for i, c in enumerate(cells)], "global_id long, dataset_id long, cells string")
+    assert [tuple(r)[2:] for r in access_point_rows(rows).orderBy("global_id").collect()] == [
+        (True, "a, b", 3), (False, None, None), (False, None, None), (True, None, None), (False, None, None)]
+
+
 def test_street_points_and_ties_by_first_appearance(spark):
     catalog, rows = _tables(spark)
     points = wifi_points(catalog, rows)
