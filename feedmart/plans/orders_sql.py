@@ -26,7 +26,11 @@ valid_payment_docs AS (
 payment_entries AS (
   SELECT doc_id, delivered_at, CAST(pos AS INTEGER) AS pos, uuid,
          CASE WHEN json_type(value) = 'OBJECT' AND json_type(value, '$.success') = 'BOOLEAN'
-              THEN CAST(json_extract(value, '$.success') AS BOOLEAN) END AS success
+              THEN CAST(json_extract(value, '$.success') AS BOOLEAN) END AS success,
+         CASE WHEN json_type(value, '$.method') = 'VARCHAR' THEN value->>'$.method' END AS method,
+         CASE WHEN json_type(value, '$.paid_at') = 'VARCHAR'
+               AND regexp_full_match(value->>'$.paid_at', '\\d{4}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d')
+              THEN TRY_CAST(value->>'$.paid_at' AS TIMESTAMP) END AS paid_at
   FROM (SELECT doc_id, delivered_at, unnest(range(len(k))) AS pos, unnest(k) AS uuid, unnest(v) AS value
         FROM (SELECT doc_id, delivered_at, json_keys(body) AS k, json_extract(body, '$.*') AS v
               FROM valid_payment_docs))
@@ -97,6 +101,28 @@ PAYMENT_ENTRIES_SQL = f"WITH {_PAYMENT_ENTRIES} SELECT doc_id, pos, uuid, succes
 
 PAYMENT_STATE_SQL = f"WITH {_PAYMENT_STATE} SELECT * FROM payment_state"
 
+PAYMENT_METHODS_SQL = f"""
+WITH {_PAYMENT_ENTRIES}
+SELECT uuid, success, method, paid_at FROM payment_entries
+QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY delivered_at DESC, doc_id DESC, pos) = 1
+"""
+
+PAYMENT_STATUS_HISTORY_SQL = f"""
+WITH {_PAYMENT_ENTRIES},
+per_doc AS (
+  SELECT uuid, doc_id, delivered_at, success FROM payment_entries
+  QUALIFY row_number() OVER (PARTITION BY doc_id, uuid ORDER BY pos) = 1
+),
+starts AS (
+  SELECT * FROM per_doc
+  WINDOW w AS (PARTITION BY uuid ORDER BY delivered_at, doc_id)
+  QUALIFY row_number() OVER w = 1 OR success IS DISTINCT FROM lag(success) OVER w
+)
+SELECT uuid, doc_id, success, delivered_at AS valid_from,
+       lead(delivered_at) OVER (PARTITION BY uuid ORDER BY delivered_at, doc_id) AS valid_to
+FROM starts
+"""
+
 PAYMENT_STATUS_CHANGES_SQL = f"""
 WITH {_PAYMENT_ENTRIES},
 per_doc AS (

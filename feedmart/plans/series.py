@@ -20,15 +20,22 @@ from feedmart.sources.statistics import parse_downloads, region_entries
 
 @dataclass
 class ParsedDownloads:
-    """Valid downloads (doc_id, fetched_at, dates, data_text) and their region entries."""
+    """Valid downloads (doc_id, fetched_at, dates, data_text), their region entries, and the
+    doc_id of each download that is not valid JSON."""
     downloads: DataFrame
     entries: DataFrame
+    invalid: DataFrame
+
+
+def split_by_validity(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid downloads, and the doc_id of the others."""
+    return parsed.where("valid").drop("valid"), parsed.where("not valid").select("doc_id")
 
 
 def parse_statistics(stat_docs: DataFrame) -> ParsedDownloads:
     """Lazy parse of the downloads; each use re-reads and re-parses the documents."""
-    downloads = parse_downloads(stat_docs).where("valid").drop("valid")
-    return ParsedDownloads(downloads, region_entries(downloads))
+    downloads, invalid = split_by_validity(parse_downloads(stat_docs))
+    return ParsedDownloads(downloads, region_entries(downloads), invalid)
 
 
 def stage_statistics(spark: SparkSession, stat_docs: DataFrame, root: str) -> ParsedDownloads:
@@ -37,10 +44,10 @@ def stage_statistics(spark: SparkSession, stat_docs: DataFrame, root: str) -> Pa
     Every statistics report then reads the staged tables: the documents are scanned, checked
     and parsed once per run instead of once per branch of each query.
     """
-    parse_downloads(stat_docs).where("valid").drop("valid").write.mode("overwrite").parquet(f"{root}/downloads")
-    downloads = spark.read.parquet(f"{root}/downloads")
+    parse_downloads(stat_docs).write.mode("overwrite").parquet(f"{root}/downloads")
+    downloads, invalid = split_by_validity(spark.read.parquet(f"{root}/downloads"))
     region_entries(downloads).write.mode("overwrite").parquet(f"{root}/entries")
-    return ParsedDownloads(downloads, spark.read.parquet(f"{root}/entries"))
+    return ParsedDownloads(downloads, spark.read.parquet(f"{root}/entries"), invalid)
 
 
 def _parsed(source) -> ParsedDownloads:
@@ -89,6 +96,11 @@ def required_fields(source) -> DataFrame:
     return _problems(p.downloads, p.entries)
 
 
+def rejected_downloads(problems: DataFrame, invalid: DataFrame) -> DataFrame:
+    """Why downloads were set aside: their field problems, and field 'body' for invalid JSON."""
+    return problems.unionByName(invalid.select("doc_id", F.lit(None).cast("string").alias("region_id"), F.lit("body").alias("field")))
+
+
 def _problems(downloads: DataFrame, entries: DataFrame) -> DataFrame:
     doc_level = downloads.select("doc_id", F.explode(F.filter(F.array(
         F.when(F.col("dates").isNull(), F.lit("stat_struct.dates")),
@@ -171,8 +183,7 @@ def malformed_documents(payment_docs: DataFrame, stat_docs: DataFrame) -> DataFr
 def publish_regional_series(spark, source, root: str) -> DataFrame:
     """Write the newest usable download's series as the current CSV extract (replacing the
     previous one) and as the dated extract of its fetch day; return the series by date. Why
-    valid downloads were unusable goes to ``root/rejected`` (invalid JSON is reported by
-    :func:`malformed_documents`).
+    downloads were unusable goes to ``root/rejected``.
 
     The series is materialised once as the current extract; the dated copy is read back from it
     and stamped with the chosen download's fetch day (one value, collected).
@@ -181,7 +192,7 @@ def publish_regional_series(spark, source, root: str) -> DataFrame:
     from feedmart.schemas import SERIES_SCHEMA
     from feedmart.sinks.files import read_csv, write_csv_current, write_csv_snapshot
     p = _parsed(source)
-    required_fields(p).write.mode("overwrite").parquet(f"{root}/rejected")
+    rejected_downloads(required_fields(p), p.invalid).write.mode("overwrite").parquet(f"{root}/rejected")
     usable, entries = usable_downloads(p)
     chosen = newest_usable(usable)
     current = f"{root}/current"

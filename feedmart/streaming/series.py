@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedmart.plans.series import _problems, daily_last_downloads, series_rows
+from feedmart.plans.series import _problems, daily_last_downloads, rejected_downloads, series_rows, split_by_validity
 from feedmart.schemas import SERIES_COLUMNS, SNAPSHOT_SCHEMA
 from feedmart.sources.statistics import parse_downloads, region_entries
 from feedmart.streaming.common import landed_stream, run_to_end
@@ -17,14 +16,10 @@ REJECT_SCHEMA = T.StructType([T.StructField("doc_id", T.LongType()), T.StructFie
 
 def _publish(root: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        downloads = parse_downloads(batch)
-        valid = downloads.where("valid")
+        valid, invalid = split_by_validity(parse_downloads(batch))
         entries = region_entries(valid)
         problems = _problems(valid, entries)
-        invalid = downloads.where(~F.col("valid")).select(
-            "doc_id", F.lit(None).cast("string").alias("region_id"), F.lit("body").alias("field"))
-        rejects = problems.unionByName(invalid)
-        rejects.write.mode("overwrite").parquet(f"{root}/rejected/batch={batch_id}")
+        rejected_downloads(problems, invalid).write.mode("overwrite").parquet(f"{root}/rejected/batch={batch_id}")
         usable = valid.join(problems.select("doc_id"), "doc_id", "left_anti").select("doc_id", "fetched_at", "dates")
         days = daily_last_downloads(usable).select("doc_id", "dates", "snapshot_date")
         rows = series_rows(days, entries).select(*SERIES_COLUMNS, "snapshot_date")

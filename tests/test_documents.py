@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 from feedmart.plans.orders import payment_methods, payment_state, payment_status_changes, payment_status_history
-from feedmart.plans.series import (malformed_documents, region_report, regional_series, required_fields,
+from feedmart.plans.series import (malformed_documents, publish_regional_series, region_report, regional_series, required_fields,
                                    series_snapshots)
 from feedmart.sources.documents import payment_entries
 
@@ -133,6 +133,15 @@ def test_ragged_series_follow_the_date_axis(spark):
     assert len(rows) == 9
 
 
+def test_published_series_keeps_line_breaks_and_reports_invalid_downloads(spark, scratch):
+    # A region name with every special character, and a truncated body, made up for the test.
+    name = 'North\n"East", upper'
+    docs = _stat(spark, [(1, D1, _download({"1": _region(name, 100, [1, 2, 3], [0, 0, 0], [])})), (2, D2, '{"stat_struct": ')])
+    rows = publish_regional_series(spark, docs, f"{scratch}/series").collect()
+    assert [(r["region"], r["infected"]) for r in rows] == [(name, 1), (name, 2), (name, 3)]
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/series/rejected").collect()] == [(2, None, "body")]
+
+
 def test_required_fields_and_the_newest_usable_download(spark):
     good = _download({"1": _region("A", 100, [1, 2, 3], [0, 0, 0], [])})
     broken = _download({"1": _region("A", 100, [], [0, 0, 0]), "2": _region(None, None, [1], [1], [1]),

@@ -19,6 +19,8 @@ CASES = {
     "customer_ages": (jobs.customer_ages, osql.CUSTOMER_AGES_SQL),
     "payment_entries": (jobs.payment_entries, osql.PAYMENT_ENTRIES_SQL),
     "payment_state": (jobs.payment_state, osql.PAYMENT_STATE_SQL),
+    "payment_methods": (jobs.payment_methods, osql.PAYMENT_METHODS_SQL),
+    "payment_status_history": (jobs.payment_status_history, osql.PAYMENT_STATUS_HISTORY_SQL),
     "payment_status_changes": (jobs.payment_status_changes, osql.PAYMENT_STATUS_CHANGES_SQL),
     "order_totals": (jobs.order_totals, osql.ORDER_TOTALS_SQL),
     "orders_dataset": (jobs.orders_dataset, osql.ORDERS_DATASET_SQL),
