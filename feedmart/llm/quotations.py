@@ -17,14 +17,16 @@ MARKS = r"^(?:[ \t]*>)+[ \t]?"
 
 
 def quoted_lines(text: Column | str) -> Column:
-    """The lines of a text as an array of (level, line), quote marks removed; null gives none."""
-    return F.transform(F.split(F.coalesce(text, F.lit("")), r"\r\n|\n|\r", -1), lambda line: F.struct(
-        (F.length(F.regexp_substr(line, F.lit(MARKS))) - F.length(F.regexp_replace(F.regexp_substr(line, F.lit(MARKS)), ">", "")))
-        .alias("marks"), F.regexp_replace(line, MARKS, "").alias("line")))
+    """The lines of a text as an array of (level, line), quote marks removed; null is one empty line."""
+    marked = F.transform(F.split(F.coalesce(text, F.lit("")), r"\r\n|\n|\r", -1), lambda line: F.struct(
+        line.alias("whole"), F.when(line.contains(">"), F.regexp_extract(line, MARKS, 0)).otherwise("").alias("marks")))
+    return F.transform(marked, lambda x: F.struct(
+        (F.length(x["marks"]) - F.length(F.replace(x["marks"], F.lit(">")))).alias("level"),
+        x["whole"].substr(F.length(x["marks"]) + 1, F.length(x["whole"])).alias("line")))
 
 
 def _own_text(lines: Column) -> Column:
-    own = F.transform(F.filter(lines, lambda x: x["marks"].isNull()), lambda x: x["line"])
+    own = F.transform(F.filter(lines, lambda x: x["level"] == 0), lambda x: x["line"])
     return F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", "")
 
 
@@ -34,6 +36,11 @@ def _line_hash(line: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain, F.length(plain)))
 
 
+def _hashes(lines: Column, level: int) -> Column:
+    at_level = F.filter(lines, lambda x: x["level"] == level)
+    return F.filter(F.transform(at_level, lambda x: _line_hash(x["line"])), lambda h: h.isNotNull())
+
+
 def build_conversations(messages: DataFrame, id_col: str, thread_col: str, order_col: str, role_col: str,
                         text_col: str) -> DataFrame:
     """Messages without their quotes, in reply order.
@@ -50,15 +57,17 @@ def build_conversations(messages: DataFrame, id_col: str, thread_col: str, order
     root = work_area(spark, "conversations")
     first = F.min(F.struct(F.col(order_col).alias("turn"), F.col(role_col).alias("role"),
                            F.coalesce(text_col, F.lit("")).alias("text"), F.col(thread_col).alias("thread")))
-    rows = (messages.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(first.alias("m"))
-            .select("id", "m.*").withColumn("lines", quoted_lines("text")))
-    lines = rows.select("id", "thread", "turn", F.explode("lines").alias("x")).select(
-        "id", "thread", "turn", F.coalesce("x.marks", F.lit(0)).alias("level"), _line_hash(F.col("x.line")).alias("line"))
-    lines = lines.where("line is not null and level < 2")
-    writers = (lines.where("level = 0").groupBy("thread", "line")
+    parsed = (messages.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(first.alias("m"))
+              .select("id", "m.*").withColumn("lines", quoted_lines("text")))
+    # Texts are parsed once; the linking below reads only ids and hashes.
+    lines = F.col("lines")
+    parsed.select("id", "thread", "turn", "role", _own_text(lines).alias("text"), _hashes(lines, 0).alias("wrote"),
+                  _hashes(lines, 1).alias("quoted")).write.parquet(f"{root}/messages")
+    rows = spark.read.parquet(f"{root}/messages")
+    writers = (rows.select("id", "thread", "turn", F.explode("wrote").alias("line")).groupBy("thread", "line")
                .agg(F.min(F.struct("turn", F.col("id").alias("writer"))).alias("w")))
-    votes = (lines.where("level = 1").join(writers, ["thread", "line"]).where("w.turn < turn")
-             .groupBy("id", "w").agg(F.count("*").alias("n")))
+    votes = (rows.select("id", "thread", "turn", F.explode("quoted").alias("line")).join(writers, ["thread", "line"])
+             .where("w.turn < turn").groupBy("id", "w").agg(F.count("*").alias("n")))
     replies = votes.groupBy("id").agg(F.min(F.struct((-F.col("n")).alias("fewest"), "w")).alias("best"))
     parents = replies.select(F.col("id").alias("child"), F.col("best.w.writer").alias("parent"))
     places = rows.select("id").join(parents, F.col("id") == F.col("child"), "left").select(
@@ -76,6 +85,6 @@ def build_conversations(messages: DataFrame, id_col: str, thread_col: str, order
         above = places.select(F.col("id").alias("up"), F.col("top").alias("next"), F.col("depth").alias("more")).where("more > 0")
         places = places.join(above, F.col("top") == F.col("up"), "left").select(
             "id", "reply_to", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
-    return (rows.select("id", "role", _own_text(F.col("lines")).alias("text")).join(places, "id")
+    return (rows.select("id", "role", "text").join(places, "id")
             .select(F.col("top").alias("conversation_id"), "depth", "reply_to", F.col("id").alias(id_col),
                     F.col("role").alias(role_col), F.col("text").alias(text_col)))
