@@ -72,19 +72,20 @@ def build_conversations(messages: DataFrame, id_col: str, thread_col: str, order
     parents = replies.select(F.col("id").alias("child"), F.col("best.w.writer").alias("parent"))
     places = rows.select("id").join(parents, F.col("id") == F.col("child"), "left").select(
         "id", F.col("parent").alias("reply_to"), F.coalesce("parent", "id").alias("top"),
-        F.col("parent").isNotNull().cast("long").alias("depth"))
-    # Each round doubles how far up a message has looked.
-    turn, reached = 0, None
-    while True:
-        places.write.parquet(f"{root}/{turn}")
-        places = spark.read.parquet(f"{root}/{turn}")
-        total = places.agg(F.sum("depth")).first()[0]
-        if total == reached:
-            break
-        turn, reached = turn + 1, total
-        above = places.select(F.col("id").alias("up"), F.col("top").alias("next"), F.col("depth").alias("more")).where("more > 0")
-        places = places.join(above, F.col("top") == F.col("up"), "left").select(
-            "id", "reply_to", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
+        F.col("parent").isNotNull().cast("long").alias("depth"), F.col("parent").isNotNull().alias("open"))
+    # Each round doubles how far up an open message has looked; those that have met a settled one are done.
+    paths = [f"{root}/places/0"]
+    places.write.parquet(paths[0])
+    waiting = spark.read.parquet(paths[0]).where("open")
+    while not waiting.isEmpty():
+        above = spark.read.parquet(*paths).where("not open").unionByName(waiting).select(
+            F.col("id").alias("up"), F.col("top").alias("next"), F.col("depth").alias("more"), F.col("open").alias("going"))
+        paths.append(f"{root}/places/{len(paths)}")
+        (waiting.join(above, F.col("top") == F.col("up")).select(
+            "id", "reply_to", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), F.col("going").alias("open"))
+         .write.parquet(paths[-1]))
+        waiting = spark.read.parquet(paths[-1]).where("open")
+    places = spark.read.parquet(*paths).where("not open").drop("open")
     return (rows.select("id", "role", "text").join(places, "id")
             .select(F.col("top").alias("conversation_id"), "depth", "reply_to", F.col("id").alias(id_col),
                     F.col("role").alias(role_col), F.col("text").alias(text_col)))
