@@ -238,24 +238,28 @@ def sanity_report(spark: SparkSession, folder: str) -> DataFrame:
     return report(spark, read_staged(spark, stage_root), STAGED_INPUTS)
 
 
-def orders_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage, compile, key-check and upsert into an empty target; return the target."""
+def orders_load(spark: SparkSession, folder: str, target_root: str | None = None, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Stage, compile, key-check and upsert into the target under ``target_root``; return the target.
+
+    Without a ``target_root`` the load starts an empty target of its own.
+    """
     from feedmart.plans.loads import run_load, stage_inputs
     from feedmart.session import work_area
     t = Tables(spark, folder)
     root = work_area(spark, "orders_load")
     stage_inputs(t.feed_files, t.order_lines, t.payment_docs, t.customers, t.goods, f"{root}/stage")
-    return run_load(spark, f"{root}/stage", f"{root}/target", AS_OF).target
+    return run_load(spark, f"{root}/stage", target_root or f"{root}/target", as_of).target
 
 
-def guarded_orders_load(spark: SparkSession, folder: str) -> DataFrame:
+def guarded_orders_load(spark: SparkSession, folder: str, target_root: str | None = None,
+                        as_of: dt.datetime = AS_OF) -> DataFrame:
     """The orders load behind the sanity gate; return the target after the run."""
     from feedmart.plans.loads import run_guarded_load, stage_inputs
     from feedmart.session import work_area
     t = Tables(spark, folder)
     root = work_area(spark, "guarded_orders_load")
     stage_inputs(t.feed_files, t.order_lines, t.payment_docs, t.customers, t.goods, f"{root}/stage")
-    return run_guarded_load(spark, f"{root}/stage", f"{root}/target", f"{root}/alerts", AS_OF).target
+    return run_guarded_load(spark, f"{root}/stage", target_root or f"{root}/target", f"{root}/alerts", as_of).target
 
 
 def delivery_replay(spark: SparkSession, folder: str) -> DataFrame:

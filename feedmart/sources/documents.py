@@ -7,7 +7,7 @@ each value as its JSON text, so that one odd value cannot null the rest of the d
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions.json_text import (STRICT_JSON, boolean_value, field, is_json_object, json_fields, plain_text,
@@ -16,6 +16,16 @@ from feedmart.functions.json_text import (STRICT_JSON, boolean_value, field, is_
 PAID_AT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+def read_documents(spark: SparkSession, path: str, received_at: str = "delivered_at") -> DataFrame:
+    """The files under ``path`` as documents, one row each: doc_id, the time it was written (UTC) and body.
+
+    The id is a hash of the file's path, so it stays the same from run to run.
+    """
+    written = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+    return spark.read.text(path, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("doc_id"), written.alias(received_at), F.col("value").alias("body"))
+
+
 def with_validity(docs: DataFrame, body: str = "body") -> DataFrame:
     """Add ``valid``: the body is exactly one standard JSON object."""
     return docs.withColumn("valid", is_json_object(body))

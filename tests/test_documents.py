@@ -8,7 +8,7 @@ import json
 from feedmart.plans.orders import payment_methods, payment_state, payment_status_changes, payment_status_history
 from feedmart.plans.series import (malformed_documents, publish_regional_series, region_report, regional_series, required_fields,
                                    series_snapshots)
-from feedmart.sources.documents import payment_entries
+from feedmart.sources.documents import payment_entries, read_documents
 
 D1 = dt.datetime(2020, 6, 1, 10, 0)
 D2 = dt.datetime(2020, 6, 2, 10, 0)
@@ -190,3 +190,17 @@ def test_daily_job_publishes_current_and_dated_extracts(spark, scratch):
     assert glob.glob(f"{scratch}/daily/snapshot_date=2020-06-01/part-*.csv")
     rejected = sorted((r["doc_id"], r["field"]) for r in spark.read.parquet(f"{scratch}/rejected").collect())
     assert rejected == [(2, "cases"), (2, "deaths")]
+
+
+def test_documents_read_from_files_give_the_same_entries(spark, tmp_path):
+    # Made-up deliveries, one of them spread over lines and one broken.
+    bodies = ['{"a": {"success": true}, "b": {"success": null}}', '{"a":\n {"success": false}}\n', '{"a": ']
+    for k, body in enumerate(bodies):
+        (tmp_path / f"{k}.json").write_text(body, encoding="utf-8")
+    table = spark.createDataFrame([(k, dt.datetime(2020, 6, 1), b) for k, b in enumerate(bodies)],
+                                  "doc_id long, delivered_at timestamp_ntz, body string")
+    files = read_documents(spark, str(tmp_path))
+    found, expected = (sorted(map(tuple, payment_entries(d).select("uuid", "pos", "success").collect()), key=repr)
+                       for d in (files, table))
+    assert found == expected and len(found) == 3
+    assert files.select("doc_id").distinct().count() == 3
