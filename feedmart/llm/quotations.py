@@ -1,9 +1,10 @@
 """Rebuild conversations from messages that quote each other.
 
-Leading ``>`` marks give each line its quote level. What a message quotes at level 1 is matched,
-line by line, to the first message of the thread that wrote that line itself. The message with
-most of the quoted lines is the one replied to. Following the replies up gives each conversation's
-first message and every message's place below it.
+Leading ``>`` marks give each line its quote level. What a message quotes at level 1 is matched as
+one passage to the latest earlier message of the thread that wrote exactly that itself. Only a
+passage that nobody wrote as a whole is matched line by line, to the message with most of its
+lines. Following the replies up gives each conversation's first message and every message's place
+below it.
 """
 
 from __future__ import annotations
@@ -36,11 +37,41 @@ def _line_hash(line: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain, F.length(plain)))
 
 
-def _hashes(lines: Column, level: int) -> Column:
+def _hashes(lines: Column, level: int | Column) -> Column:
     at_level = F.filter(lines, lambda x: x["level"] == level)
     return F.filter(F.transform(at_level, lambda x: _line_hash(x["line"])), lambda h: h.isNotNull())
 
 
+def _quotes(lines: Column) -> Column:
+    """What a message quotes, as an array of (level, hashes of its lines)."""
+    passages = F.transform(F.array(F.lit(1)), lambda n: F.struct(n.alias("level"), _hashes(lines, n).alias("lines")))
+    return F.filter(passages, lambda p: F.size(p["lines"]) > 0)
+
+
+def _whole_passages(rows: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per message the nearest level whose passage an earlier message wrote, and the latest such writer."""
+    wrote = rows.where(F.size("wrote") > 0).select(
+        "thread", F.xxhash64("wrote").alias("passage"), "turn", F.lit(True).alias("own"), "id", F.lit(0).alias("level"))
+    both = wrote.unionByName(quotes.select(
+        "thread", F.xxhash64("lines").alias("passage"), "turn", F.lit(False).alias("own"), "id", "level"))
+    # Within a turn quotes sort before own texts, so they meet only earlier turns.
+    so_far = Window.partitionBy("thread", "passage").orderBy("turn", "own", "id").rowsBetween(Window.unboundedPreceding, 0)
+    return (both.withColumn("writer", F.last(F.when(F.col("own"), F.col("id")), ignorenulls=True).over(so_far))
+            .where("not own and writer is not null").groupBy("id").agg(F.min(F.struct("level", "writer")).alias("w"))
+            .select("id", "w.*"))
+
+
+def _partial_passages(rows: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per message the nearest level with a known line, and the earlier message with most of that level's lines."""
+    wrote = rows.select("thread", F.col("turn").alias("written"), F.col("id").alias("writer"),
+                        F.explode(F.array_distinct("wrote")).alias("line"))
+    shared = (quotes.select("id", "thread", "turn", "level", F.explode(F.array_distinct("lines")).alias("line"))
+              .join(wrote, ["thread", "line"]).where("written < turn")
+              .groupBy("id", "level", "written", "writer").agg(F.count("*").alias("n")))
+    return (shared.groupBy("id").agg(F.max(F.struct((-F.col("level")).alias("near"), "n", "written", "writer")).alias("w"))
+            .select("id", (-F.col("w.near")).alias("level"), "w.writer"))
+
+
 def build_conversations(messages: DataFrame, id_col: str, thread_col: str, order_col: str, role_col: str,
                         text_col: str) -> DataFrame:
     """Messages without their quotes, in reply order.
@@ -49,9 +80,9 @@ def build_conversations(messages: DataFrame, id_col: str, thread_col: str, order
     between the two), ``reply_to`` (null for a first message), the id, the role and the text.
     Sorting by conversation_id, depth and id puts every message after the one it answers. Only an
     earlier message of the same thread can be replied to; equally well quoted ones give way to the
-    earliest. Messages without quotes, or whose quotes match nothing, start conversations. Of rows
-    that repeat an id the first by order, role and text counts; rows with a null id are left out,
-    and a null text is empty.
+    latest. Messages without quotes, or whose quotes match nothing, start conversations, and so do
+    those with a null thread or order. Of rows that repeat an id the first by order, role and text
+    counts; rows with a null id are left out, and a null text is empty.
     """
     spark = messages.sparkSession
     root = work_area(spark, "conversations")
@@ -62,14 +93,15 @@ def build_conversations(messages: DataFrame, id_col: str, thread_col: str, order
     # Texts are parsed once; the linking below reads only ids and hashes.
     lines = F.col("lines")
     parsed.select("id", "thread", "turn", "role", _own_text(lines).alias("text"), _hashes(lines, 0).alias("wrote"),
-                  _hashes(lines, 1).alias("quoted")).write.parquet(f"{root}/messages")
+                  _quotes(lines).alias("quoted")).write.parquet(f"{root}/messages")
     rows = spark.read.parquet(f"{root}/messages")
-    writers = (rows.select("id", "thread", "turn", F.explode("wrote").alias("line")).groupBy("thread", "line")
-               .agg(F.min(F.struct("turn", F.col("id").alias("writer"))).alias("w")))
-    votes = (rows.select("id", "thread", "turn", F.explode("quoted").alias("line")).join(writers, ["thread", "line"])
-             .where("w.turn < turn").groupBy("id", "w").agg(F.count("*").alias("n")))
-    replies = votes.groupBy("id").agg(F.min(F.struct((-F.col("n")).alias("fewest"), "w")).alias("best"))
-    parents = replies.select(F.col("id").alias("child"), F.col("best.w.writer").alias("parent"))
+    placed = rows.where("thread is not null and turn is not null")
+    quotes = placed.select("id", "thread", "turn", F.explode("quoted").alias("q")).select("id", "thread", "turn", "q.*")
+    _whole_passages(placed, quotes).write.parquet(f"{root}/whole")
+    whole = spark.read.parquet(f"{root}/whole")
+    unknown = quotes.join(whole.select("id", F.col("level").alias("known")), "id", "left").where("known is null or level < known")
+    parents = (whole.unionByName(_partial_passages(placed, unknown)).groupBy(F.col("id").alias("child"))
+               .agg(F.min(F.struct("level", "writer")).alias("w")).select("child", F.col("w.writer").alias("parent")))
     places = rows.select("id").join(parents, F.col("id") == F.col("child"), "left").select(
         "id", F.col("parent").alias("reply_to"), F.coalesce("parent", "id").alias("top"),
         F.col("parent").isNotNull().cast("long").alias("depth"), F.col("parent").isNotNull().alias("open"))
