@@ -3,8 +3,8 @@
 Leading ``>`` marks give each line its quote level. What a message quotes at level 1 is matched as
 one passage to the latest earlier message of the thread that wrote exactly that itself. Only a
 passage that nobody wrote as a whole is matched line by line, to the message with most of its
-lines. Following the replies up gives each conversation's first message and every message's place
-below it.
+lines. Where level 1 is blank or unknown, the next deeper level with a known message counts.
+Following the replies up gives each conversation's first message and every message's place below it.
 """
 
 from __future__ import annotations
@@ -44,7 +44,8 @@ def _hashes(lines: Column, level: int | Column) -> Column:
 
 def _quotes(lines: Column) -> Column:
     """What a message quotes, as an array of (level, hashes of its lines)."""
-    passages = F.transform(F.array(F.lit(1)), lambda n: F.struct(n.alias("level"), _hashes(lines, n).alias("lines")))
+    levels = F.array_distinct(F.transform(F.filter(lines, lambda x: x["level"] > 0), lambda x: x["level"]))
+    passages = F.transform(levels, lambda n: F.struct(n.alias("level"), _hashes(lines, n).alias("lines")))
     return F.filter(passages, lambda p: F.size(p["lines"]) > 0)
 
 
