@@ -27,6 +27,13 @@ def _with_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), "text")
 
 
+def _keyed(spark: SparkSession, docs: DataFrame, stage: str) -> DataFrame:
+    """Whole rows, each with a stored key of its own: ids can be null or repeat."""
+    path = work_area(spark, f"{stage}-rows")
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters or without a likely language."""
     model = language.fit(docs, "doc_id", "text", "lang")
@@ -48,11 +55,11 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace live-looking secrets by ``[secret]``; widely copied examples stay."""
-    spans = scan_secrets(docs, "doc_id", "text", "source")
-    live = (spans.select("doc_id", F.filter("spans", lambda s: s["live"]).alias("live")).where(F.size("live") > 0)
-            .groupBy("doc_id").agg(F.first("live").alias("live")))
+    rows = _keyed(spark, docs, "secrets")
+    spans = scan_secrets(rows.select("key", "row.text", "row.source"), "key", "text", "source")
+    live = spans.select("key", F.filter("spans", lambda s: s["live"]).alias("live")).where(F.size("live") > 0)
     clean = F.when(F.col("live").isNotNull(), masked(F.col("text"), F.col("live"))).otherwise(F.col("text"))
-    return (docs.join(live, "doc_id", "left").withColumn("text", clean)
+    return (rows.join(live, "key", "left").select("row.*", "live").withColumn("text", clean)
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 
