@@ -48,9 +48,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    copies = near_duplicates(docs, "doc_id", "text").where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates: the one with the smallest id, if any has one."""
+    rows, path = _keyed(spark, docs, "near-duplicates"), work_area(spark, "groups")
+    (near_duplicates(rows.select("key", "row.text"), "key", "text").join(rows.select("key", "row.doc_id"), "key")
+     .select("key", "component_id", "doc_id").write.parquet(path))
+    groups = spark.read.parquet(path)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.col("key").alias("first")))
+    shared = groups.groupBy("component_id").agg(first.alias("m"), F.count("*").alias("n")).where("n > 1")
+    copies = groups.join(shared, "component_id").where("key <> m.first").select("key")
+    return rows.join(copies, "key", "left_anti").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
