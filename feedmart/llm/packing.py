@@ -53,25 +53,26 @@ class _Counts:
         """How often the combination can be taken."""
         return min(int(self.left[a]) // lengths.count(a) for a in set(lengths))
 
-    def pair(self, gap: int) -> list[int] | None:
-        """Two open lengths that sum to ``gap``, the larger as large as possible."""
-        if gap < 2 or not self.pairs[gap]:
+    def pair(self, gap: int, beside: list[int]) -> list[int] | None:
+        """Two lengths that sum to ``gap`` and are left ``beside`` others, the larger as large as possible."""
+        if gap < 2 or not self.pairs[gap] or not self.times(beside):
             return None
         low = np.arange(1, gap // 2 + 1)
-        both = low[self.open[low] & self.open[gap - low]]
-        return [gap - int(both[0]), int(both[0])] if len(both) else None
+        for a in low[self.open[low] & self.open[gap - low]].tolist():
+            if self.times([*beside, gap - a, a]):
+                return [gap - a, a]
+        return None
 
     def complement(self, gap: int, first: int) -> list[int] | None:
         """One, two or three open lengths that fill ``gap`` exactly beside a piece of ``first``."""
         if self.open[gap] and self.times([first, gap]):
             return [gap]
-        if (found := self.pair(gap)) and self.times([first, *found]):
+        if found := self.pair(gap, [first]):
             return found
         if gap >= 3:
             a = np.arange(gap - 2, 0, -1)
-            for third in a[self.open[a] & (self.pairs[gap - a] > 0)][:64]:
-                found = self.pair(gap - int(third))
-                if found and self.times([first, int(third), *found]):
+            for third in a[self.open[a] & (self.pairs[gap - a] > 0)]:
+                if found := self.pair(gap - int(third), [first, int(third)]):
                     return [int(third), *found]
         return None
 
