@@ -20,7 +20,7 @@ LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 CACHED_WORDS = 300_000
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in the vocabulary: itself if printable, else one from U+0100 on."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in set(shown)]
@@ -34,7 +34,7 @@ class BpeEncoder:
         self.full = Tokenizer.from_str(definition)
         model = json.loads(definition)
         self.specials = [t["content"] for t in model.get("added_tokens", [])]
-        letters = _byte_letters()
+        letters = byte_letters()
         ranks = {bytes(letters[c] for c in token): i for token, i in model["model"]["vocab"].items()
                  if token not in set(self.specials)}
         self.quick = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})

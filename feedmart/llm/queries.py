@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.llm import language, quality, toxicity
+from feedmart.llm.alignment import align_tokens
 from feedmart.llm.fingerprints import bin_codes, likeness, packed, with_next_row
 from feedmart.llm.neardup import near_duplicates
 from feedmart.llm.packing import pack_documents
@@ -13,6 +14,8 @@ from feedmart.llm.pieces import encode_pieces
 from feedmart.llm.sampling import id_bucket
 from feedmart.llm.secrets import scan_secrets, span_list
 from feedmart.llm.vectorsearch import nearest_vectors
+from feedmart.llm.warc import archive_pages, archived_pages
+from feedmart.session import work_area
 from feedmart.sources.tables import Tables
 
 
@@ -87,3 +90,17 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them gives its text back."""
     encoded = encode_pieces(Tables(spark, folder).documents, "doc_id", "text")
     return encoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), "restored")
+
+
+def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    found = align_tokens(Tables(spark, folder).documents, "doc_id", "text", digest=True)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.col("groups").alias("groups_sha256"), "n_group_links")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as a WARC record, written to archives and read back."""
+    path = work_area(spark, "pages")
+    archive_pages(Tables(spark, folder).pages, "page_id", "url", "html", path)
+    return archived_pages(spark, path)
