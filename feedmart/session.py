@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +23,10 @@ DEFAULT_CONF = {
 }
 
 
+# Applications whose executors have this package.
+_shipped: set[str] = set()
+
+
 def build_session(app: str = "feedmart", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the job defaults; ``conf`` overrides them."""
     builder = SparkSession.builder.appName(app)
@@ -54,6 +61,20 @@ def work_area(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors once per application, so that they need no installed copy."""
+    context = spark.sparkContext
+    if context.applicationId in _shipped:
+        return
+    package = Path(__file__).parent
+    archive = os.path.join(tempfile.mkdtemp(prefix="feedmart-library-"), "feedmart-library.zip")
+    with zipfile.ZipFile(archive, "w") as target:
+        for file in package.rglob("*.py"):
+            target.write(file, Path(package.name) / file.relative_to(package))
+    context.addPyFile(archive)
+    _shipped.add(context.applicationId)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, asked through Hadoop so that any file system works."""
     jvm = spark.sparkContext._jvm
@@ -62,4 +83,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["build_session", "work_area", "path_exists", "DEFAULT_CONF"]
+__all__ = ["build_session", "work_area", "path_exists", "ship_library", "DEFAULT_CONF"]
