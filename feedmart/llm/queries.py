@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmart.llm import language, quality, toxicity
 from feedmart.llm.alignment import align_tokens
+from feedmart.llm.collocations import collocations
 from feedmart.llm.fingerprints import bin_codes, likeness, packed, with_next_row
 from feedmart.llm.neardup import near_duplicates
 from feedmart.llm.packing import pack_documents
@@ -104,3 +105,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     path = work_area(spark, "pages")
     archive_pages(Tables(spark, folder).pages, "page_id", "url", "html", path)
     return archived_pages(spark, path)
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language in the documents."""
+    return collocations(Tables(spark, folder).documents, "lang", "text")
