@@ -241,7 +241,7 @@ def align_tokens(docs: DataFrame, id_col: str, text_col: str, folder: str | None
      .withColumn("best", F.col("n") == F.max("n").over(same_a)).write.parquet(f"{root}/pairs"))
     linked = texts.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("x")).select(
         "row", F.col("x.pairs").alias("pair"), F.col("x.times").alias("times"))
-    sums = join_groups(linked, spark.read.parquet(f"{root}/pairs"), ["pair"]).groupBy("row").agg(
+    sums = join_groups(linked, spark.read.parquet(f"{root}/pairs"), ["pair"], most=100_000).groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("n")).alias("count_sum"))
     return texts.join(sums, "row", "left").select(
         F.col("id").alias(id_col), *COUNTS, "groups", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")])

@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A group with a larger share of all members than this is large; there can be no more than 1,000 of them.
-LARGE_SHARE = 0.001
 
-
-def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str = "n") -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str = "n", most: int = 1000) -> DataFrame:
     """Inner join of ``rows`` with ``groups``, which has one row per key and its number of members.
 
-    The few large groups are sent to every task, so their rows stay where they are. Only rows of
-    the other groups are shuffled, none of which can fill a task. Both tables are read twice:
-    pass stored ones.
+    Groups with more than one in ``most`` of all members are large. There are fewer than ``most``
+    of them, so they are sent to every task and their rows stay where they are. Only rows of the
+    other groups are shuffled, none of which can fill a task. Both tables are read twice: pass
+    stored ones.
     """
     members = groups.agg(F.sum(size)).first()[0] or 0
-    large = F.coalesce(F.col(size) > LARGE_SHARE * members, F.lit(False))
+    large = F.coalesce(F.col(size) * most > members, F.lit(False))
     few = F.broadcast(groups.where(large))
     others = rows.join(few.select(keys), keys, "left_anti").join(groups.where(~large), keys)
     return rows.join(few, keys).unionByName(others)
