@@ -25,8 +25,8 @@ from feedmart.session import ship_library, work_area
 LONGEST = 4
 # Text is cut into pieces at these characters; a dot marks them all.
 BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b".........")
-SLICE_BYTES = 6 << 20
-RANGE_BYTES = 24 << 20
+SLICE_BYTES = 4 << 20
+RANGE_BYTES = 10 << 20
 CUT_SAMPLE_BYTES = 100_000
 # Frequent phrases are composed in memory up to this number and joined beyond it.
 SHARED_PHRASES = 2_000_000
