@@ -3,8 +3,10 @@
 1. One pass over the texts gives each document's shingle set hash and the keys of its bands.
 2. Documents with equal sets are one node from here on, whatever their number.
 3. Nodes that share a band key form candidate families, by linking each to the key's smallest node.
-4. Each family's texts meet in one task, or in blocks that are compared pairwise when the family
-   is large. There every link is confirmed on the full sets, and a spanning forest is returned.
+4. Each family's texts meet in one task, where every link is confirmed on the full sets and a
+   spanning forest is returned. A large family is cut into blocks first: then only one text of each
+   group found is compared across blocks, and last those texts that still share a band key with
+   another group.
 5. The forests' components are the groups of near-duplicates.
 """
 
@@ -21,8 +23,9 @@ from pyspark.sql import functions as F
 
 from feedmart.llm.batches import slices
 from feedmart.llm.components import connected_components
+from feedmart.llm.groupjoin import join_groups
 from feedmart.llm.wordhash import mix, shingles, word_hashes
-from feedmart.session import work_area
+from feedmart.session import ship_library, work_area
 
 # The chance to miss a link at exactly the threshold similarity.
 MISS = 1e-6
@@ -141,7 +144,7 @@ def linked_groups(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.n
 
 
 def near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = 5, percent: int = 80,
-                    task_shingles: int = 4_000_000) -> DataFrame:
+                    task_shingles: int = 1_000_000) -> DataFrame:
     """Group documents whose word-shingle sets are at least ``percent`` % alike, directly or in a chain.
 
     Returns per row of ``docs``: the id, ``n_shingles`` (size of its set), ``component_id`` (the
@@ -151,61 +154,83 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = 5,
     than about ``task_shingles`` shingles at once; larger families are compared block by block.
     """
     spark = docs.sparkSession
+    ship_library(spark)
     rows, bands = band_shape(percent / 100)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    path = work_area(spark, "signatures")
+    root = work_area(spark, "near-duplicates")
+
+    def save(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
     schema = "id long, n_shingles long, set_key binary, bands array<long>"
-    texts.where("id is not null").mapInPandas(_signed(width, rows, bands), schema).write.parquet(path)
-    signed = spark.read.parquet(path)
-
-    same = signed.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("node"))
-    copies = signed.where("set_key is not null").select("id", "set_key").join(same, "set_key").select("id", "node")
-    keys = (signed.join(same, (signed.id == same.node) & (signed.set_key == same.set_key), "left_semi")
-            .select(F.col("id").alias("node"), "n_shingles", F.explode("bands").alias("key")))
-    buckets = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
-    candidates = keys.join(buckets, "key").select(F.col("node").alias("a"), "b")
+    signed = save(texts.where("id is not null").mapInPandas(_signed(width, rows, bands), schema), "signatures")
+
+    # Every document has the node of its set: the smallest id with the same set.
+    sets = save(signed.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("node"), F.count("*").alias("n")), "sets")
+    placed = save(join_groups(signed.select("id", "n_shingles", "set_key").where("set_key is not null"), sets, ["set_key"])
+                  .select("id", "n_shingles", "node"), "nodes")
+    keys = save(signed.join(sets.select(F.col("node").alias("id"), "set_key"), ["id", "set_key"], "left_semi")
+                .select(F.col("id").alias("node"), F.explode("bands").alias("key")), "keys")
+    buckets = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last"), F.count("*").alias("n")).where("b < last")
+    candidates = join_groups(keys, save(buckets, "buckets"), ["key"]).select(F.col("node").alias("a"), "b")
     families = connected_components(candidates)
-    sizes = signed.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
-    members = families.join(sizes, families.node == sizes.id).select("id", "component", "n_shingles")
-    members_path = work_area(spark, "families")
-    members.write.parquet(members_path)
-    members = spark.read.parquet(members_path)
-
-    # Small families share a task; large ones are cut into blocks, and each pair of blocks is a task.
-    weight = members.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
-    total = members.agg(F.sum("n_shingles")).first()[0] or 0
-    shared_tasks = max(1, math.ceil(4 * total / task_shingles))
-    half = task_shingles // 2
-    blocks = F.when(F.col("weight") > half, F.ceil(F.col("weight") / half)).otherwise(1).cast("int")
-    block = F.pmod(F.xxhash64("id", F.lit(1)), F.col("blocks")).cast("int")
-    tasks = (members.join(weight.select("component", blocks.alias("blocks")), "component")
-             .withColumn("own", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("id", F.when(F.col("blocks") > 1, F.col("component")).alias("family"),
-                     F.when(F.col("blocks") > 1, F.least("own", "other"))
-                     .otherwise(F.pmod(F.xxhash64("component"), F.lit(shared_tasks)).cast("int")).alias("low"),
-                     F.greatest("own", "other").alias("high")))
+    sizes = placed.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
+    members = save(families.join(sizes, families.node == sizes.id).select("id", F.col("component").alias("family"), "n_shingles"), "families")
 
     def confirm(pdf: pd.DataFrame) -> pd.DataFrame:
-        sets = [shingles(w, width) for w in word_hashes(pdf["text"].tolist())]
+        sets = []
+        for at in range(0, len(pdf), 50):  # few texts at a time, so that only their shingles stay in memory
+            sets += [shingles(w, width) for w in word_hashes(pdf["text"].iloc[at:at + 50].tolist())]
         full = np.array([len(s) > 0 for s in sets])
         ids = pdf["id"].to_numpy()[full]
         found = linked_groups(ids, [s for s in sets if len(s)], percent) if len(ids) else ids
         out = pd.DataFrame({"a": ids, "b": found})
         return out[out["a"] != out["b"]]
 
-    # The members grow with the corpus, so texts meet them by id at every size, not by broadcast.
-    confirmed = (texts.join(tasks.hint("merge"), "id").groupBy("family", "low", "high")
-                 .applyInPandas(confirm, "a long, b long"))
-    repeated = copies.groupBy("id").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    same_id = copies.join(repeated, "id", "left_semi").select(F.col("id").alias("a"), F.col("node").alias("b"))
-    links = confirmed.unionByName(same_id)
-    groups = connected_components(links)
+    def compare(some: DataFrame, across: bool) -> DataFrame:
+        """Confirmed links within families. Large ones are cut into blocks, and only if ``across`` do different blocks meet."""
+        weight = some.groupBy("family").agg(F.sum("n_shingles").alias("weight"))
+        shared_tasks = max(1, math.ceil(4 * (some.agg(F.sum("n_shingles")).first()[0] or 0) / task_shingles))
+        blocks = F.when(F.col("weight") > half, F.ceil(F.col("weight") / half)).otherwise(1).cast("int")
+        own = F.pmod(F.xxhash64("id", F.lit(1)), F.col("blocks")).cast("int")
+        tasks = some.join(weight.select("family", blocks.alias("blocks")), "family").withColumn("own", own)
+        tasks = tasks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)) if across else F.col("own"))
+        tasks = tasks.select("id", F.when(F.col("blocks") > 1, F.col("family")).alias("family"),
+                             F.when(F.col("blocks") > 1, F.least("own", "other"))
+                             .otherwise(F.pmod(F.xxhash64("family"), F.lit(shared_tasks)).cast("int")).alias("low"),
+                             F.greatest("own", "other").alias("high"))
+        # The members grow with the corpus, so texts meet them by id at every size, not by broadcast.
+        return texts.join(tasks.hint("merge"), "id").groupBy("family", "low", "high").applyInPandas(confirm, "a long, b long")
+
+    half = task_shingles // 2
+    links = save(compare(members, False), "links-in-blocks")
+    large = members.groupBy("family").agg(F.sum("n_shingles").alias("weight")).where(F.col("weight") > half)
+    if not large.isEmpty():
+        spread = save(members.join(large, "family", "left_semi"), "large")
+
+        def grouped_members() -> DataFrame:
+            groups = connected_components(links)
+            return spread.join(groups, F.col("id") == F.col("node"), "left").select(
+                "id", "family", "n_shingles", F.coalesce("component", "id").alias("group"))
+
+        firsts = grouped_members().where("id = group").drop("group")
+        links = links.unionByName(save(compare(firsts, True), "links-across-blocks"))
+        grouped = save(grouped_members(), "groups")
+        held = save(keys.join(grouped.select(F.col("id").alias("node"), "group"), "node"), "held-keys")
+        mixed = save(held.groupBy("key").agg(F.min("group").alias("first"), F.max("group").alias("last"), F.count("*").alias("n"))
+                     .where("first < last"), "mixed-keys")
+        apart = join_groups(held.select("key", "node"), mixed, ["key"]).select(F.col("node").alias("id")).distinct()
+        links = links.unionByName(save(compare(grouped.drop("group").join(apart, "id", "left_semi"), True), "links-of-the-rest"))
+
+    repeated = placed.groupBy("id").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    same_id = placed.join(repeated, "id", "left_semi").select(F.col("id").alias("a"), F.col("node").alias("b"))
+    groups = connected_components(links.unionByName(same_id))
 
     component = F.coalesce("component", "node", "id")
-    grouped = (signed.select("id", "n_shingles", "set_key").join(same, "set_key", "left")
-               .join(groups.withColumnRenamed("node", "member"), F.col("node") == F.col("member"), "left")
-               .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
-                       (component == F.col("id")).alias("kept")))
+    every = placed.unionByName(signed.where("set_key is null").select("id", "n_shingles", F.lit(None).cast("long").alias("node")))
+    grouped = every.join(groups.withColumnRenamed("node", "member"), F.col("node") == F.col("member"), "left").select(
+        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
     nameless = texts.where("id is null").select(
         F.col("id").alias(id_col), F.lit(None).cast("long").alias("n_shingles"),
         F.lit(None).cast("long").alias("component_id"), F.lit(True).alias("kept"))
