@@ -26,9 +26,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from feedmart.llm.batches import broadcast_to_tasks
 from feedmart.llm.bpe import LOOSE_SPACE, BpeEncoder, byte_letters
 from feedmart.llm.groupjoin import join_groups
-from feedmart.session import ship_library, work_area
+from feedmart.session import work_area
 
 SPACE = "▁"
 SLICE_CHARS = 5_000_000
@@ -219,9 +220,8 @@ def align_tokens(docs: DataFrame, id_col: str, text_col: str, folder: str | None
     files; by default it is the one that TOKENIZER_DIR names.
     """
     spark = docs.sparkSession
-    ship_library(spark)
     files = Path(folder or os.environ["TOKENIZER_DIR"])
-    shared = spark.sparkContext.broadcast(((files / "byte_bpe_50k.json").read_text(), (files / "piece_bpe_32k.model").read_bytes()))
+    shared = broadcast_to_tasks(spark, ((files / "byte_bpe_50k.json").read_text(), (files / "piece_bpe_32k.model").read_bytes()))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = token_encoder(*shared.value)

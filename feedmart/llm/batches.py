@@ -1,4 +1,4 @@
-"""Small slices of the batches that Spark hands to Python."""
+"""Values that Spark sends to Python tasks, and small slices of the batches it hands them."""
 
 from __future__ import annotations
 
@@ -6,6 +6,10 @@ from collections.abc import Iterator
 from typing import TypeVar
 
 import pandas as pd
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
+
+from feedmart.session import ship_library
 
 Batch = TypeVar("Batch", pd.DataFrame, pd.Series)
 
@@ -15,3 +19,9 @@ def slices(batches: Iterator[Batch], rows: int = 500) -> Iterator[Batch]:
     for batch in batches:
         for at in range(0, len(batch), rows):
             yield batch.iloc[at:at + rows]
+
+
+def broadcast_to_tasks(spark: SparkSession, value: object) -> Broadcast:
+    """``value`` on every executor, beside the library code that reads it."""
+    ship_library(spark)
+    return spark.sparkContext.broadcast(value)

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.llm.batches import broadcast_to_tasks
 from feedmart.session import ship_library, work_area
 
 LONGEST = 4
@@ -213,7 +214,7 @@ def frequent_phrases(docs: DataFrame, lang_col: str, text_col: str, least: int)
     spark = docs.sparkSession
     ship_library(spark)
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    cuts = spark.sparkContext.broadcast(_range_cuts(rows))
+    cuts = broadcast_to_tasks(spark, _range_cuts(rows))
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, texts in _texts_by_language(batches):
@@ -259,7 +260,7 @@ def _phrase_automaton(known: pd.DataFrame) -> tuple[dict[bytes, int], CountAutom
 def composed_parts(phrases: DataFrame) -> DataFrame:
     """The phrases of two words or more, once per ``cut`` after a word, with the counts ``l`` and ``r`` of both parts."""
     known = phrases.toArrow().to_pandas()
-    shared = phrases.sparkSession.sparkContext.broadcast({lang: _phrase_automaton(own) for lang, own in known.groupby("lang")})
+    shared = broadcast_to_tasks(phrases.sparkSession, {lang: _phrase_automaton(own) for lang, own in known.groupby("lang")})
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

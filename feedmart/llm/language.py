@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.llm.batches import broadcast_to_tasks, slices
+
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 LONGEST_GRAM = 4
@@ -122,10 +124,10 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str, text_c
     A null text or one without a letter is ``und`` with score 0. Repeated rows and null ids keep
     their own result row; ties go to the first language by name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_to_tasks(docs.sparkSession, model)
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+        for texts in slices(batches):
             yield pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
 
     guess = F.pandas_udf(predict, "lang_pred string, score double")

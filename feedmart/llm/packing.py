@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.llm.batches import slices
+from feedmart.llm.batches import broadcast_to_tasks, slices
 from feedmart.llm.bpe import encoder
 from feedmart.session import work_area
 
@@ -125,7 +125,7 @@ def cut_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, size
     ``part`` and ``nth`` number the pieces of one length within each task. The tokenizer file is
     read once here and sent along, so executors need no copy of it.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text())
+    definition = broadcast_to_tasks(docs.sparkSession, Path(tokenizer).read_text())
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -175,7 +175,7 @@ def pack_documents(docs: DataFrame, id_col: str, text_col: str, tokenizer: str |
     plan = packing_plan(counts, size)
     # length and number in one sortable key
     starts = (plan["length"].to_numpy() << 44) + plan["nth_from"].to_numpy()
-    shared = spark.sparkContext.broadcast((starts, plan["sequence_from"].to_numpy(), plan["offset"].to_numpy()))
+    shared = broadcast_to_tasks(spark, (starts, plan["sequence_from"].to_numpy(), plan["offset"].to_numpy()))
 
     def place(length: pd.Series, nth: pd.Series) -> pd.DataFrame:
         begins, sequences, offsets = shared.value

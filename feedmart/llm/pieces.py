@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from feedmart.llm.batches import slices
+from feedmart.llm.batches import broadcast_to_tasks, slices
 
 SPACE = "▁"
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -189,7 +189,7 @@ def codec(model: bytes) -> PieceCodec:
 
 def _model(docs: DataFrame, path: str | None):
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return docs.sparkSession.sparkContext.broadcast(Path(path).read_bytes())
+    return broadcast_to_tasks(docs.sparkSession, Path(path).read_bytes())
 
 
 def encode_pieces(docs: DataFrame, id_col: str, text_col: str, model: str | None = None) -> DataFrame:

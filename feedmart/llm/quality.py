@@ -16,8 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.llm.batches import broadcast_to_tasks
 from feedmart.llm.sampling import labelled_sample
 from feedmart.llm.wordhash import word_hashes
+from feedmart.session import ship_library
 
 TRIGRAM_TERMS = 2048
 LAYOUT_TERMS = 24
@@ -107,6 +109,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_co
         per_label: int = 3000, dimensions: int = 64, neighbours: int = 15) -> NeighbourVotes:
     """Learn from up to ``per_label`` labelled documents of each label."""
     sample = labelled_sample(labels, docs, id_col, text_col, label_col, per_label)
+    ship_library(sample.sparkSession)
     rows = sample.mapInPandas(_term_batches, "id long, terms binary, label int, weight double").toArrow().to_pandas()
     rows = rows.sort_values("id", kind="stable")
     if rows.empty:
@@ -135,7 +138,7 @@ def quality_scores(docs: DataFrame, model: NeighbourVotes, id_col: str, text_col
     Null texts count as empty. Repeated rows and null ids keep their own result row; texts of any
     length are read whole, and equal texts get equal scores.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_to_tasks(docs.sparkSession, model)
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:

@@ -20,6 +20,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.llm.batches import broadcast_to_tasks
 from feedmart.llm.sampling import labelled_sample
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -102,7 +103,7 @@ def learn_lexicon(sample: DataFrame, terms: int = 500, lift: float = 12.0, suppo
 
 
 def _features(docs: DataFrame, lexicon: frozenset[str], text: str, *keep: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+    shared = broadcast_to_tasks(docs.sparkSession, lexicon)
 
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:

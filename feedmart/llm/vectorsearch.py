@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.session import ship_library
+
 EXACT = 2.0 ** 53
 
 
@@ -82,6 +84,7 @@ def nearest_vectors(rows: DataFrame, is_query: str, id_col: str, vector_col: str
     filled up with zeros. Repeated rows are one row. Queries and rows meet in groups of about
     ``query_rows`` by ``shard_rows``, so no task holds more.
     """
+    ship_library(rows.sparkSession)
     whole = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vectors = (rows.withColumn("asks", F.coalesce(F.expr(is_query), F.lit(False)))
                .where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & whole)
