@@ -20,14 +20,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.llm.batches import broadcast_to_tasks
+from feedmart.llm.batches import broadcast_to_tasks, release_memory, slices
 from feedmart.session import ship_library, work_area
 
 LONGEST = 4
 # Text is cut into pieces at these characters; a dot marks them all.
 BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b".........")
-SLICE_BYTES = 4 << 20
-RANGE_BYTES = 10 << 20
+SLICE_BYTES = 3 << 20
+RANGE_BYTES = 8 << 20
 CUT_SAMPLE_BYTES = 100_000
 # Frequent phrases are composed in memory up to this number and joined beyond it.
 SHARED_PHRASES = 2_000_000
@@ -161,7 +161,7 @@ def _texts_by_language(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, l
     """Texts of one language, about ``SLICE_BYTES`` at a time."""
     held: dict[str, list[bytes]] = {}
     size = 0
-    for pdf in batches:
+    for pdf in slices(batches):
         for lang, text in zip(pdf["lang"], pdf["text"]):
             data = (text or "").encode("utf-8", "replace")
             held.setdefault(lang, []).append(data)
@@ -169,6 +169,7 @@ def _texts_by_language(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, l
             if size > SLICE_BYTES:
                 yield from held.items()
                 held, size = {}, 0
+                release_memory()
     yield from held.items()
 
 
@@ -227,6 +228,7 @@ def frequent_phrases(docs: DataFrame, lang_col: str, text_col: str, least: int)
                 edges.append(bisect_left(range(len(grams)), want, key=lambda i: tuple(grams[i, :len(want)].tolist())))
             edges.append(len(grams))
             parts = [{"lang": lang, "part": k, **whole.cut(a, b, grams)} for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+            del whole, grams
             yield pd.DataFrame(parts)
 
     def add_up(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -239,6 +241,8 @@ def frequent_phrases(docs: DataFrame, lang_col: str, text_col: str, least: int)
             keep &= whole.labels[d] > 0
             for row, n in zip(grams[first[:-1][keep], :d + 1].tolist(), weights[keep].tolist()):
                 out.append((b" ".join([whole.words[i - 1] for i in row]).decode("utf-8", "replace"), d + 1, n))
+        del whole, grams
+        release_memory()
         return pd.DataFrame(out, columns=["phrase", "size", "n"]).assign(lang=pdf["lang"].iloc[0])[["lang", "phrase", "size", "n"]]
 
     counted = rows.mapInPandas(build, PARTS).groupBy("lang", "part").applyInPandas(add_up, FOUND)
