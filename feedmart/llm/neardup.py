@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.llm.batches import slices
+from feedmart.llm.batches import release_memory, slices
 from feedmart.llm.components import connected_components
 from feedmart.llm.groupjoin import join_groups
 from feedmart.llm.wordhash import mix, shingles, word_hashes
@@ -186,6 +186,8 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = 5,
         ids = pdf["id"].to_numpy()[full]
         found = linked_groups(ids, [s for s in sets if len(s)], percent) if len(ids) else ids
         out = pd.DataFrame({"a": ids, "b": found})
+        del sets
+        release_memory()
         return out[out["a"] != out["b"]]
 
     def compare(some: DataFrame, across: bool) -> DataFrame:
