@@ -16,14 +16,26 @@ from feedmart.functions.json_text import (STRICT_JSON, boolean_value, field, is_
 PAID_AT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+def _whole_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """One row per file, empty ones included: path, file_name, written (UTC) and its text, character for character."""
+    written = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+    return spark.read.format("binaryFile").load(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"), written.alias("written"),
+        F.col("content").cast("string").alias("body"))
+
+
 def read_documents(spark: SparkSession, path: str, received_at: str = "delivered_at") -> DataFrame:
     """The files under ``path`` as documents, one row each: doc_id, the time it was written (UTC) and body.
 
     The id is a hash of the file's path, so it stays the same from run to run.
     """
-    written = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("doc_id"), written.alias(received_at), F.col("value").alias("body"))
+    return _whole_files(spark, path).select(F.xxhash64("path").alias("doc_id"), F.col("written").alias(received_at), "body")
+
+
+def read_listed_documents(spark: SparkSession, path: str, listed: DataFrame) -> DataFrame:
+    """The files under ``path`` that ``listed`` names in ``file_name``: its other columns and body."""
+    return _whole_files(spark, path).select("file_name", "body").join(listed, "file_name").select(
+        *[c for c in listed.columns if c != "file_name"], "body")
 
 
 def with_validity(docs: DataFrame, body: str = "body") -> DataFrame:

@@ -92,3 +92,29 @@ def test_carriage_returns_in_data_lines_keep_the_file(spark, scratch):
     scan = scan_order_files(spark, scratch)
     assert sorted((r["line_no"], r["good_title"], r["email"]) for r in scan.lines.collect()) == [(1, "t", "e"), (2, "a\rb", "e")]
     assert [r["file_name"] for r in scan.rejected.collect()] == ["header.csv"]
+
+
+def _scan_in_small_splits(spark, folder, size):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+    try:
+        scan = scan_order_files(spark, folder)
+        return sorted((r["line_no"], r["id"], r["good_title"], r["email"]) for r in scan.lines.collect()), {
+            r["file_name"]: r["reason"] for r in scan.rejected.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("size", [64, 97, 1000, 1 << 20])
+def test_line_breaks_in_quoted_fields_survive_any_split(spark, scratch, size):
+    titles = ["plain", "two\nlines", "three\n\nlines", 'a "quoted"\nbreak, and more', "text " * 30 + "\n" + "more " * 30, "x\r\ny"]
+    want = [(i, i, titles[i % len(titles)], f"m{i}@x") for i in range(1, 60)]
+    quoted = [(i, '"' + t.replace('"', '""') + '"', m) for i, _, t, m in want]
+    _write(scratch, "folded.csv", EXPECTED_ORDER_HEADER, [f"{i},u{i},{t},2020-06-05T15:27:34,1,n,{m}" for i, t, m in quoted])
+    assert _scan_in_small_splits(spark, scratch, size) == (want, {})
+
+
+def test_open_quotes_and_carriage_returns(spark, scratch):
+    _write(scratch, "open.csv", EXPECTED_ORDER_HEADER, ['1,u1,"t,2020-06-05T15:27:34,1,n,e', "2,u2,t,2020-06-05T15:27:34,1,n,e"])
+    _write(scratch, "windows.csv", EXPECTED_ORDER_HEADER + "\r", ["3,u3,t,2020-06-05T15:27:34,1,n,e\r", "4,u4,t,2020-06-05T15:27:34,1,n,e\r"])
+    assert _scan_in_small_splits(spark, scratch, 1 << 20) == ([(1, 3, "t", "e"), (2, 4, "t", "e")], {"open.csv": "quotes"})
