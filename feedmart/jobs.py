@@ -285,3 +285,21 @@ def final_target_direct(spark: SparkSession, folder: str) -> DataFrame:
     from feedmart.plans.loads import final_target
     t = Tables(spark, folder)
     return final_target(t.feed_files, t.order_lines, t.payment_docs, t.customers, t.goods)
+
+
+def sales_by_good(spark: SparkSession, folder: str) -> DataFrame:
+    """Goods ranked by paid sales, with unpaid money and the cumulative share of all paid sales."""
+    from feedmart.plans.sales import sales_by_good as report
+    return report(orders_dataset(spark, folder))
+
+
+def regional_incidence(spark: SparkSession, folder: str) -> DataFrame:
+    """New cases and deaths per day and seven-day incidence of every region."""
+    from feedmart.plans.series import regional_incidence as report
+    return report(_staged_statistics(spark, folder, "regional_incidence")[1])
+
+
+def series_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Published regional values that the next download changed."""
+    from feedmart.plans.series import series_revisions as report
+    return report(_staged_statistics(spark, folder, "series_revisions")[1])

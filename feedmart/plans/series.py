@@ -7,16 +7,19 @@ zero-filled empty deaths series.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmart.operators.dedup import keep_last
+from feedmart.operators.dedup import keep_first, keep_last
 from feedmart.schemas import MAX_REGION_POPULATION, SERIES_COLUMNS
 from feedmart.sources.documents import invalid_documents
 from feedmart.sources.statistics import parse_downloads, region_entries
 
+VALUES = ("infected", "recovered", "dead")
+
 
 @dataclass
 class ParsedDownloads:
@@ -134,7 +137,7 @@ def series_rows(downloads: DataFrame, entries: DataFrame) -> DataFrame:
     dead = F.when(F.coalesce(F.size("deaths"), F.lit(0)) > 0, F.get("deaths", F.col("i"))).otherwise(zero_filled)
     extra = [c for c in axis.columns if c not in ("doc_id", "i", "date")]
     return rows.select(
-        "doc_id", *extra, "date",
+        "doc_id", *extra, "region_id", "i", "date",
         F.get("cases", F.col("i")).alias("infected"),
         F.get("cured", F.col("i")).alias("recovered"),
         dead.alias("dead"),
@@ -174,6 +177,46 @@ def series_snapshots(source) -> DataFrame:
     return series_rows(days, entries).select("snapshot_date", *SERIES_COLUMNS)
 
 
+def _keyed_values(downloads: DataFrame, entries: DataFrame) -> DataFrame:
+    """The values of chosen downloads per region key and date; a repeated date counts at its first position."""
+    return keep_first(series_rows(downloads, entries), ["doc_id", "region_id", "date"], ["i"], columns=[*VALUES, "region"])
+
+
+def regional_incidence(source) -> DataFrame:
+    """New cases and deaths per day and the seven-day incidence per 100,000, from the newest usable download.
+
+    Earlier values are looked up by calendar day, so a gap in the dates gives nulls. So does a date that is not
+    written YYYY-MM-DD. Counts are revised, so results can be negative.
+    """
+    usable, entries = usable_downloads(source)
+    rows = _keyed_values(newest_usable(usable), entries).join(entries.select("doc_id", "region_id", "population"), ["doc_id", "region_id"])
+    day = F.when(F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.unix_date(F.col("date").try_cast("date")))
+    rows = rows.withColumn("day", day)
+    # A region has one row per date at most.
+    by_day = Window.partitionBy("region_id").orderBy("day")
+    since = lambda name, days: F.when(F.col("day").isNotNull(), F.col(name) - F.first(name).over(by_day.rangeBetween(-days, -days)))
+    incidence = F.when(F.col("population") > 0, since("infected", 7) / F.col("population") * 100_000)
+    return rows.select("region_id", "date", "region", since("infected", 1).alias("new_infected"), since("dead", 1).alias("new_dead"),
+                       incidence.alias("incidence"))
+
+
+def series_revisions(source) -> DataFrame:
+    """Values that a usable download changed against the usable one before it, per region key and date."""
+    usable, entries = usable_downloads(source)
+    spark = usable.sparkSession
+    # One row per download, so their order is worked out on the driver.
+    order = [r["doc_id"] for r in usable.select("doc_id", "fetched_at").orderBy("fetched_at", "doc_id").collect()]
+    places = spark.createDataFrame(list(zip(order, range(len(order)))), "doc_id long, place int")
+    rows = _keyed_values(usable, entries).join(places, "doc_id")
+    # A region and date has one row per download at most.
+    earlier = Window.partitionBy("region_id", "date").orderBy("place")
+    values = F.struct("place", *VALUES)
+    both = rows.withColumn("before", F.lag(values).over(earlier)).where(F.col("before.place") == F.col("place") - 1)
+    same = functools.reduce(lambda a, b: a & b, [F.col(v).eqNullSafe(F.col(f"before.{v}")) for v in VALUES])
+    return both.where(~same).select("doc_id", "region_id", "date", *[
+        c for v in VALUES for c in (F.col(f"before.{v}").alias(f"{v}_before"), F.col(v).alias(f"{v}_after"))])
+
+
 def malformed_documents(payment_docs: DataFrame, stat_docs: DataFrame) -> DataFrame:
     """Delivered documents, payment or statistics, whose body is not one valid JSON object."""
     return invalid_documents(payment_docs, "payment_docs", "delivered_at").unionByName(

@@ -7,6 +7,8 @@ each value as its JSON text, so that one odd value cannot null the rest of the d
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from feedmart.functions.json_text import (STRICT_JSON, boolean_value, field, is_
 PAID_AT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def _whole_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def whole_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per file, empty ones included: path, file_name, written (UTC) and its text, character for character."""
     written = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
     return spark.read.format("binaryFile").load(path).select(
@@ -29,15 +31,23 @@ def read_documents(spark: SparkSession, path: str, received_at: str = "delivered
 
     The id is a hash of the file's path, so it stays the same from run to run.
     """
-    return _whole_files(spark, path).select(F.xxhash64("path").alias("doc_id"), F.col("written").alias(received_at), "body")
+    return whole_files(spark, path).select(F.xxhash64("path").alias("doc_id"), F.col("written").alias(received_at), "body")
 
 
 def read_listed_documents(spark: SparkSession, path: str, listed: DataFrame) -> DataFrame:
     """The files under ``path`` that ``listed`` names in ``file_name``: its other columns and body."""
-    return _whole_files(spark, path).select("file_name", "body").join(listed, "file_name").select(
+    return whole_files(spark, path).select("file_name", "body").join(listed, "file_name").select(
         *[c for c in listed.columns if c != "file_name"], "body")
 
 
+def read_numbered_documents(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """The files of several folders, keyed by source name: source, doc_id (the number in the file name) and body."""
+    parts = [whole_files(spark, path).select(F.lit(source).alias("source"),
+                                              F.regexp_extract("file_name", r"(\d+)", 1).cast("long").alias("doc_id"), "body")
+             for source, path in folders.items()]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def with_validity(docs: DataFrame, body: str = "body") -> DataFrame:
     """Add ``valid``: the body is exactly one standard JSON object."""
     return docs.withColumn("valid", is_json_object(body))
