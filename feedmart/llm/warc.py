@@ -150,10 +150,12 @@ class WarcReader(ds.DataSourceReader):
     def _wanted(self, headers: dict[str, str]) -> bool:
         return all(name in headers and test(headers[name], value) for name, test, value in self.filters)
 
-    def read(self, partition: ds.InputPartition) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: ds.InputPartition | None) -> Iterator[pa.RecordBatch]:
         types = {**{name: pa.string() for name in HEADERS}, "payload_bytes": pa.int64(), "payload": pa.binary()}
         schema = pa.schema([(name, types[name]) for name in self.columns])
         measured, decode, rows, size = "payload_bytes" in self.columns, "payload" in self.columns, [], 0
+        if partition is None:  # no archives at all
+            return
         path, length = partition.value
         with _store(self.path)[0].open_input_file(path) as file:
             for record in records(file, length):
