@@ -7,6 +7,7 @@ each value as its JSON text, so that one odd value cannot null the rest of the d
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,12 +19,29 @@ from feedmart.functions.json_text import (STRICT_JSON, boolean_value, field, is_
 PAID_AT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+def empty_files(spark: SparkSession, paths: list[str]) -> list[tuple[str, str, dt.datetime, str]]:
+    """The empty files at or directly under ``paths``, which Spark's file sources leave out: path, name, time (UTC) and ''."""
+    jvm, found = spark.sparkContext._jvm, []
+    for path in paths:
+        place = jvm.org.apache.hadoop.fs.Path(path)
+        system = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for top in system.globStatus(place) or []:
+            for file in system.listStatus(top.getPath()):
+                name = file.getPath().getName()
+                if file.isFile() and file.getLen() == 0 and name[0] not in "._":
+                    written = dt.datetime.fromtimestamp(file.getModificationTime() / 1000, dt.timezone.utc).replace(tzinfo=None)
+                    found.append((file.getPath().toString(), name, written, ""))
+    return found
+
+
 def whole_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per file, empty ones included: path, file_name, written (UTC) and its text, character for character."""
     written = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
-    return spark.read.format("binaryFile").load(path).select(
+    filled = spark.read.format("binaryFile").load(path).select(
         F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"), written.alias("written"),
         F.col("content").cast("string").alias("body"))
+    empty = spark.createDataFrame(empty_files(spark, [path] if isinstance(path, str) else path), filled.schema)
+    return filled.unionByName(empty)
 
 
 def read_documents(spark: SparkSession, path: str, received_at: str = "delivered_at") -> DataFrame:

@@ -10,6 +10,7 @@ from feedmart.plans import orders_sql as osql
 from feedmart.plans import series_sql as ssql
 from feedmart.plans import services_sql as vsql
 from feedmart.plans import wifi_sql as wsql
+from feedmart.plans.sales_sql import SALES_BY_GOOD_SQL
 from tests.compare import diff, duck
 
 CASES = {
@@ -30,6 +31,7 @@ CASES = {
     "shared_goods_titles": (jobs.shared_goods_titles, osql.SHARED_GOODS_TITLES_SQL),
     "orphan_payments": (jobs.orphan_payments, osql.ORPHAN_PAYMENTS_SQL),
     "payment_lag": (jobs.payment_lag, osql.PAYMENT_LAG_SQL),
+    "sales_by_good": (jobs.sales_by_good, SALES_BY_GOOD_SQL),
     "orders_load": (jobs.orders_load, osql.ORDERS_LOAD_SQL),
     "guarded_orders_load": (jobs.guarded_orders_load, osql.ORDERS_LOAD_SQL),
     "sanity_report": (jobs.sanity_report, osql.SANITY_REPORT_SQL),
