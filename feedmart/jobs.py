@@ -303,3 +303,35 @@ def series_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Published regional values that the next download changed."""
     from feedmart.plans.series import series_revisions as report
     return report(_staged_statistics(spark, folder, "series_revisions")[1])
+
+
+# Audits of the orders feed -------------------------------------------------------------------
+
+def _load_inputs(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    return o.dedup_orders(t.feed_files, t.order_lines), o.payment_state(t.payment_docs), t.customers, o.dedup_goods(t.goods)
+
+
+def load_blockers(spark: SparkSession, folder: str) -> DataFrame:
+    """Shared uuids, e-mails and titles that make uuids repeat and so block the orders load."""
+    from feedmart.plans.order_audit import load_blockers as report
+    return report(*_load_inputs(Tables(spark, folder)))
+
+
+def recoverable_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrected keys for orders lost only because of letter case or outer spaces."""
+    from feedmart.plans.order_audit import recoverable_orders as report
+    return report(*_load_inputs(Tables(spark, folder)))
+
+
+def keep_first_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated keys whose rows disagree, so that it matters which row is kept."""
+    from feedmart.plans.order_audit import keep_first_conflicts as report
+    t = Tables(spark, folder)
+    return report(t.feed_files, t.order_lines, t.payment_docs, t.goods)
+
+
+def order_file_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered order line accounted for, file by file."""
+    from feedmart.plans.order_audit import order_file_accounting as report
+    t = Tables(spark, folder)
+    return report(t.feed_files, t.order_lines, *_load_inputs(t))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from feedmart import jobs
+from feedmart.plans import order_audit_sql as asql
 from feedmart.plans import orders_sql as osql
 from feedmart.plans import series_sql as ssql
 from feedmart.plans import services_sql as vsql
@@ -32,6 +33,10 @@ CASES = {
     "orphan_payments": (jobs.orphan_payments, osql.ORPHAN_PAYMENTS_SQL),
     "payment_lag": (jobs.payment_lag, osql.PAYMENT_LAG_SQL),
     "sales_by_good": (jobs.sales_by_good, SALES_BY_GOOD_SQL),
+    "load_blockers": (jobs.load_blockers, asql.LOAD_BLOCKERS_SQL),
+    "recoverable_orders": (jobs.recoverable_orders, asql.RECOVERABLE_ORDERS_SQL),
+    "keep_first_conflicts": (jobs.keep_first_conflicts, asql.KEEP_FIRST_CONFLICTS_SQL),
+    "order_file_accounting": (jobs.order_file_accounting, asql.ORDER_FILE_ACCOUNTING_SQL),
     "orders_load": (jobs.orders_load, osql.ORDERS_LOAD_SQL),
     "guarded_orders_load": (jobs.guarded_orders_load, osql.ORDERS_LOAD_SQL),
     "sanity_report": (jobs.sanity_report, osql.SANITY_REPORT_SQL),
