@@ -16,6 +16,8 @@ from feedmart.sources.tables import Tables
 
 # The fixed instant the orders jobs compute ages and load stamps for.
 AS_OF = dt.datetime(2020, 6, 15, 6, 0, 0)
+# When the scheduled loads start.
+FIRST_RUN = dt.datetime(2020, 6, 7, 9, 0, 0)
 
 
 def header_contract(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,6 +289,18 @@ def final_target_direct(spark: SparkSession, folder: str) -> DataFrame:
     return final_target(t.feed_files, t.order_lines, t.payment_docs, t.customers, t.goods)
 
 
+def scheduled_load_log(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run the orders load every four hours over all deliveries; return what each run did.
+
+    ``root`` keeps the target and the log between calls; without it, both start empty.
+    """
+    from feedmart.plans.schedule import run_scheduled_loads
+    from feedmart.session import work_area
+    t = Tables(spark, folder)
+    return run_scheduled_loads(spark, t.feed_files, t.order_lines, t.payment_docs, t.customers, t.goods,
+                               root or work_area(spark, "scheduled_loads"), FIRST_RUN)
+
+
 def sales_by_good(spark: SparkSession, folder: str) -> DataFrame:
     """Goods ranked by paid sales, with unpaid money and the cumulative share of all paid sales."""
     from feedmart.plans.sales import sales_by_good as report

@@ -12,6 +12,7 @@ from feedmart.plans import series_sql as ssql
 from feedmart.plans import services_sql as vsql
 from feedmart.plans import wifi_sql as wsql
 from feedmart.plans.sales_sql import SALES_BY_GOOD_SQL
+from feedmart.plans.schedule_sql import SCHEDULED_LOAD_LOG_SQL
 from tests.compare import diff, duck
 
 CASES = {
@@ -33,6 +34,7 @@ CASES = {
     "orphan_payments": (jobs.orphan_payments, osql.ORPHAN_PAYMENTS_SQL),
     "payment_lag": (jobs.payment_lag, osql.PAYMENT_LAG_SQL),
     "sales_by_good": (jobs.sales_by_good, SALES_BY_GOOD_SQL),
+    "scheduled_load_log": (jobs.scheduled_load_log, SCHEDULED_LOAD_LOG_SQL),
     "load_blockers": (jobs.load_blockers, asql.LOAD_BLOCKERS_SQL),
     "recoverable_orders": (jobs.recoverable_orders, asql.RECOVERABLE_ORDERS_SQL),
     "keep_first_conflicts": (jobs.keep_first_conflicts, asql.KEEP_FIRST_CONFLICTS_SQL),
