@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedmart.plans.series import _problems, daily_last_downloads, rejected_downloads, series_rows, split_by_validity
 from feedmart.schemas import SERIES_COLUMNS, SNAPSHOT_SCHEMA
 from feedmart.sources.statistics import parse_downloads, region_entries
-from feedmart.streaming.common import landed_stream, run_to_end
+from feedmart.streaming.common import changelog_path, landed_stream, read_changelog, run_to_end
 
 REJECT_SCHEMA = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("region_id", T.StringType()),
                               T.StructField("field", T.StringType())])
+DAY_SCHEMA = T.StructType([SNAPSHOT_SCHEMA["snapshot_date"]])
 
 
 def _publish(root: str):
@@ -22,9 +24,9 @@ def _publish(root: str):
         rejected_downloads(problems, invalid).write.mode("overwrite").parquet(f"{root}/rejected/batch={batch_id}")
         usable = valid.join(problems.select("doc_id"), "doc_id", "left_anti").select("doc_id", "fetched_at", "dates")
         days = daily_last_downloads(usable).select("doc_id", "dates", "snapshot_date")
-        rows = series_rows(days, entries).select(*SERIES_COLUMNS, "snapshot_date")
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date")
-         .parquet(f"{root}/daily"))
+        days.select("snapshot_date").write.mode("overwrite").parquet(changelog_path(f"{root}/days", batch_id))
+        rows = series_rows(days, entries).select(*SNAPSHOT_SCHEMA.fieldNames())
+        rows.write.mode("overwrite").parquet(changelog_path(f"{root}/daily", batch_id))
     return publish
 
 
@@ -34,7 +36,7 @@ def stream_series_snapshots(spark: SparkSession, pattern: str, schema: T.StructT
     Downloads arrive in fetched_at order, one per micro-batch."""
     downloads = landed_stream(spark, pattern, schema)
     run_to_end(downloads.writeStream.foreachBatch(_publish(root)), f"{root}/checkpoint")
-    from feedmart.session import path_exists
-    if not path_exists(spark, f"{root}/daily"):
-        return spark.createDataFrame([], SNAPSHOT_SCHEMA).select("snapshot_date", *SERIES_COLUMNS)
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{root}/daily").select("snapshot_date", *SERIES_COLUMNS)
+    # A day is what its last download says, even if that has no rows.
+    last = read_changelog(spark, f"{root}/days", DAY_SCHEMA).groupBy("snapshot_date").agg(F.max("batch").alias("batch"))
+    rows = read_changelog(spark, f"{root}/daily", SNAPSHOT_SCHEMA)
+    return rows.join(last, ["snapshot_date", "batch"], "left_semi").select("snapshot_date", *SERIES_COLUMNS)
