@@ -144,7 +144,7 @@ def linked_groups(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.n
 
 
 def near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = 5, percent: int = 80,
-                    task_shingles: int = 1_000_000) -> DataFrame:
+                    task_shingles: int = 400_000) -> DataFrame:
     """Group documents whose word-shingle sets are at least ``percent`` % alike, directly or in a chain.
 
     Returns per row of ``docs``: the id, ``n_shingles`` (size of its set), ``component_id`` (the
