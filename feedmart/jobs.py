@@ -214,6 +214,12 @@ def top_services(spark: SparkSession, folder: str) -> DataFrame:
     return top(Tables(spark, folder).service_orders, 10)
 
 
+def service_bulletin(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly requests and refusals per service and district, with totals."""
+    from feedmart.plans.services import service_bulletin as report
+    return report(Tables(spark, folder).service_orders)
+
+
 def approx_top_services(spark: SparkSession, folder: str) -> DataFrame:
     """About the ten most requested services, in bounded memory."""
     from feedmart.plans.services import approx_top_services as approx

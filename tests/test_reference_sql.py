@@ -54,6 +54,7 @@ CASES = {
     "top_wifi_streets": (jobs.top_wifi_streets, wsql.TOP_WIFI_STREETS_SQL),
     "service_counts": (jobs.service_counts, vsql.SERVICE_COUNTS_SQL),
     "top_services": (jobs.top_services, vsql.TOP_SERVICES_SQL),
+    "service_bulletin": (jobs.service_bulletin, vsql.SERVICE_BULLETIN_SQL),
     "delivery_replay": (jobs.delivery_replay, osql.FINAL_TARGET_SQL),
     "incremental_upsert": (jobs.incremental_upsert, osql.FINAL_TARGET_SQL),
     "final_target_direct": (jobs.final_target_direct, osql.FINAL_TARGET_SQL),
