@@ -164,6 +164,12 @@ def series_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return publish_series_snapshots(spark, parsed, f"{root}/extracts")
 
 
+def series_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative regional values that cannot be right, such as totals that fall."""
+    from feedmart.plans.series import series_faults as report
+    return report(_staged_statistics(spark, folder, "series_faults")[1])
+
+
 # Open-data Wi-Fi ---------------------------------------------------------------------------
 
 def wifi_dataset_selection(spark: SparkSession, folder: str) -> DataFrame:

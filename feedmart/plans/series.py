@@ -217,6 +217,30 @@ def series_revisions(source) -> DataFrame:
         c for v in VALUES for c in (F.col(f"before.{v}").alias(f"{v}_before"), F.col(v).alias(f"{v}_after"))])
 
 
+def series_faults(source) -> DataFrame:
+    """Cumulative values of usable downloads that cannot be right: doc_id, region_id, date, field, fault, value, bound.
+
+    'fell': below the nearest earlier value (bound). 'gap': null between two values. 'excess': more recovered and dead
+    (bound) than infected. Dates count in text order.
+    """
+    rows = _keyed_values(*usable_downloads(source))
+    # A region has one row per date of its download.
+    by_date = Window.partitionBy("doc_id", "region_id").orderBy("date")
+    before, after = by_date.rowsBetween(Window.unboundedPreceding, -1), by_date.rowsBetween(1, Window.unboundedFollowing)
+    fault = lambda name, kind, bound: F.struct(F.lit(name).alias("field"), F.lit(kind).alias("fault"),
+                                               F.col(name).alias("value"), bound.cast("long").alias("bound"))
+    closed = F.col("recovered") + F.col("dead")
+    found = [F.when(closed > F.col("infected"), fault("infected", "excess", closed))]
+    for name in VALUES:
+        rows = rows.withColumn(f"{name}_before", F.last(name, ignorenulls=True).over(before)).withColumn(
+            f"{name}_follows", F.count(name).over(after) > 0)
+        earlier = F.col(f"{name}_before")
+        found += [F.when(F.col(name) < earlier, fault(name, "fell", earlier)),
+                  F.when(F.col(name).isNull() & earlier.isNotNull() & F.col(f"{name}_follows"), fault(name, "gap", F.lit(None)))]
+    faults = rows.select("doc_id", "region_id", "date", F.explode(F.array(*found)).alias("found"))
+    return faults.where(F.col("found").isNotNull()).select("doc_id", "region_id", "date", "found.*")
+
+
 def malformed_documents(payment_docs: DataFrame, stat_docs: DataFrame) -> DataFrame:
     """Delivered documents, payment or statistics, whose body is not one valid JSON object."""
     return invalid_documents(payment_docs, "payment_docs", "delivered_at").unionByName(
