@@ -3,6 +3,7 @@
 Files are read as text, once for per-split statistics and once for the lines, with no
 shuffle of the lines:
 
+- What is known per split or file is broadcast to the lines, so they stay where they were read.
 - A line's position in its file is recovered across file splits. Within a split, rows keep
   file order and ``monotonically_increasing_id`` grows by one per row. Ordering a file's splits
   by ``_metadata.file_block_start`` and adding up the row counts of the earlier splits gives
@@ -88,7 +89,7 @@ def _joined_records(lines: DataFrame) -> DataFrame:
     going_on = F.when(F.col("open") == 1, F.col("n") - F.col("n_inner")).otherwise(F.col("n_inner"))
     splits = splits.withColumn("going_on", going_on).select(
         "path", "block", "open", F.coalesce(F.sum("going_on").over(before), F.lit(0)).alias("skipped"))
-    placed = marked.join(splits, ["path", "block"]).select(
+    placed = marked.join(F.broadcast(splits), ["path", "block"]).select(
         "path", "file_name", "value", "index", "odd", ((F.col("inner") + F.col("open")) % 2).alias("inner"),
         (F.col("index") - F.col("skipped") - F.when(F.col("open") == 1, F.col("nth") - F.col("n_inner"))
          .otherwise(F.col("n_inner"))).alias("record"))
@@ -104,8 +105,9 @@ def scan_order_files(spark: SparkSession, paths: list[str] | str, catalog: DataF
                      expected: str = EXPECTED_ORDER_HEADER) -> OrderFileScan:
     """Read order CSV deliveries. ``catalog`` (file_id, file_name) gives each file its id."""
     lines = _text_lines(spark, paths)
-    splits = _positions(lines)
-    numbered = lines.join(splits.select("path", "block", "first_row", "offset"), ["path", "block"]).select(
+    # The tables of splits and of files are small and used several times, so each is worked out once, here.
+    splits = _positions(lines).localCheckpoint()
+    numbered = lines.join(F.broadcast(splits.select("path", "block", "first_row", "offset")), ["path", "block"]).select(
         "path", "block", "row_id", "file_name", "value", "odd", (F.col("offset") + F.col("row_id") - F.col("first_row")).alias("index"))
 
     unaccounted = F.max("size") - F.sum("bytes") - F.sum("n")
@@ -113,7 +115,7 @@ def scan_order_files(spark: SparkSession, paths: list[str] | str, catalog: DataF
         unaccounted.alias("unaccounted"), F.sum("n_odd").alias("n_odd"),
         (F.sum("returns") == F.sum("n") - F.when(unaccounted == -1, 1).otherwise(0)).alias("returns"))
     first_lines = numbered.where(F.col("index") == 0).select("path", "file_name", F.col("value").alias("first_line"))
-    files = first_lines.join(per_file, "path").withColumn(
+    files = first_lines.join(F.broadcast(per_file), "path").withColumn(
         "first_line", F.when(F.col("returns"), F.regexp_replace("first_line", "\r$", "")).otherwise(F.col("first_line")))
     # A dropped three-byte BOM leaves 2 or 3 bytes unaccounted; put it back so the verdict
     # and the reported header show the raw first line.
@@ -123,21 +125,22 @@ def scan_order_files(spark: SparkSession, paths: list[str] | str, catalog: DataF
     files = files.withColumn("header", raw_header).withColumn(
         "clean", F.col("unaccounted").isin(0, -1) | compressed)
     if catalog is not None:
-        files = files.join(catalog.select("file_id", "file_name"), "file_name", "left")
+        files = files.join(F.broadcast(catalog.select("file_id", "file_name")), "file_name", "left")
     else:
         files = files.withColumn("file_id", F.lit(None).cast("long"))
     verdict = header_report(files.select(F.col("path").alias("file_id"), "header"), expected).select(
         F.col("file_id").alias("path"), "ok", "reason")
     closed = F.col("n_odd") % 2 == 0
-    files = files.join(verdict, "path").select(
+    files = files.join(F.broadcast(verdict), "path").select(
         "path", "file_id", "file_name", "header", "n_odd", (F.col("ok") & F.col("clean") & closed).alias("ok"),
         F.when(F.col("ok") & ~F.col("clean"), F.lit("names")).when(F.col("ok") & ~closed, F.lit("quotes"))
-        .otherwise(F.col("reason")).alias("reason"))
+        .otherwise(F.col("reason")).alias("reason")).localCheckpoint()
 
     accepted = files.where("ok").select("path", "file_id", "n_odd")
-    plain = numbered.join(accepted.where("n_odd = 0").select("path"), "path", "left_semi").select("path", "file_name", "index", "value")
-    folded = _joined_records(numbered.join(accepted.where("n_odd > 0").select("path"), "path", "left_semi"))
-    data = plain.unionByName(folded).where(F.col("index") > 0).join(accepted.select("path", "file_id"), "path")
+    plain = numbered.join(F.broadcast(accepted.where("n_odd = 0")), "path").select("file_id", "index", "value")
+    folded = _joined_records(numbered.join(F.broadcast(accepted.where("n_odd > 0").select("path")), "path", "left_semi"))
+    folded = folded.join(F.broadcast(accepted.select("path", "file_id")), "path").select("file_id", "index", "value")
+    data = plain.unionByName(folded).where(F.col("index") > 0)
     parsed = data.select("file_id", F.col("index").alias("line_no"),
                          F.from_csv(F.regexp_replace("value", "\r$", ""), ORDER_CSV_DDL, CSV_READ_OPTIONS).alias("_row"))
     out = parsed.select("file_id", "line_no", *[F.col("_row")[c].alias(c) for c in ORDER_COLUMNS])

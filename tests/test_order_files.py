@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 
@@ -118,3 +119,18 @@ def test_open_quotes_and_carriage_returns(spark, scratch):
     _write(scratch, "open.csv", EXPECTED_ORDER_HEADER, ['1,u1,"t,2020-06-05T15:27:34,1,n,e', "2,u2,t,2020-06-05T15:27:34,1,n,e"])
     _write(scratch, "windows.csv", EXPECTED_ORDER_HEADER + "\r", ["3,u3,t,2020-06-05T15:27:34,1,n,e\r", "4,u4,t,2020-06-05T15:27:34,1,n,e\r"])
     assert _scan_in_small_splits(spark, scratch, 1 << 20) == ([(1, 3, "t", "e"), (2, 4, "t", "e")], {"open.csv": "quotes"})
+
+
+def test_lines_are_joined_where_they_are_read(spark, scratch):
+    Path(scratch, "a.csv").write_text(EXPECTED_ORDER_HEADER + "\n1,u1,t,2020-06-05T15:27:34,2,n,e\n", encoding="utf-8")
+    catalog = spark.createDataFrame([(1, "a.csv", EXPECTED_ORDER_HEADER, dt.datetime(2020, 6, 5))],
+                                    "file_id long, file_name string, header string, delivered_at timestamp_ntz")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = scan_order_files(spark, scratch, catalog).lines
+        for found in (lines,):
+            assert [r["uuid"] for r in found.collect()] == ["u1"]
+            assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
