@@ -22,12 +22,12 @@ from feedmart.sources.documents import payment_entries
 def accepted_files(feed_files: DataFrame) -> DataFrame:
     """Delivered order files whose header passes the header contract: (file_id, delivered_at)."""
     report = header_report(feed_files.select("file_id", "header"))
-    return feed_files.select("file_id", "delivered_at").join(report.where("ok").select("file_id"), "file_id", "left_semi")
+    return feed_files.select("file_id", "delivered_at").join(F.broadcast(report.where("ok").select("file_id")), "file_id", "left_semi")
 
 
 def accepted_lines(feed_files: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """Order lines of accepted files, with their file's delivery time."""
-    return order_lines.join(accepted_files(feed_files), "file_id")
+    """Order lines of accepted files, with their file's delivery time. The list of files is broadcast: it has a row per file."""
+    return order_lines.join(F.broadcast(accepted_files(feed_files)), "file_id")
 
 
 def dedup_orders(feed_files: DataFrame, order_lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from feedmart.plans.orders import accepted_lines
 from feedmart.schemas import EXPECTED_ORDER_HEADER
 from feedmart.sources.order_files import scan_order_files
 
@@ -129,7 +130,7 @@ def test_lines_are_joined_where_they_are_read(spark, scratch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         lines = scan_order_files(spark, scratch, catalog).lines
-        for found in (lines,):
+        for found in (lines, accepted_lines(catalog, lines)):
             assert [r["uuid"] for r in found.collect()] == ["u1"]
             assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
     finally:
