@@ -1,9 +1,10 @@
 """The compiled orders dataset kept current as order files and payment documents arrive.
 
 Both feeds come through one stream of deliveries in delivery order (delivered_at, order files
-before payment documents, then id), one delivery per micro-batch. Three changelogs hold the
-state: first lines per order id (orders waiting for a payment included), payment status per
-uuid, and the dataset rows of each order id as of the last delivery that touched it.
+before payment documents, then id). A micro-batch takes every delivery that has arrived, up to a limit,
+as each one also looks up what came before it. Three changelogs hold the state: first lines per order
+id (orders waiting for a payment included), payment status per uuid, and the dataset rows of each order
+id as of the last micro-batch that touched it.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ DELIVERY_SCHEMA = T.StructType(
     + [T.StructField("doc_id", T.LongType()), T.StructField("body", T.StringType())])
 ORDER_KIND = "order_lines"
 PAYMENT_KIND = "payment_doc"
+# The most deliveries that a stream catching up takes at once.
+DELIVERIES_PER_BATCH = 200
 
 _ORDERS_SCHEMA = T.StructType([DELIVERY_SCHEMA[c] for c in ORDER_LINE_COLUMNS])
 _PAYMENTS_SCHEMA = T.StructType([T.StructField("uuid", T.StringType()), T.StructField("success", T.BooleanType()),
@@ -71,7 +74,7 @@ def _apply(spark: SparkSession, root: str, feed_files: DataFrame, customers: Dat
 
 
 def current_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The dataset now: for each order id, its rows from the last delivery that touched it."""
+    """The dataset now: for each order id, its rows from the last micro-batch that touched it."""
     log = read_changelog(spark, f"{root}/rows", _ROWS_SCHEMA)
     last = log.groupBy("id").agg(F.max("batch").alias("batch"))
     return log.join(last, ["id", "batch"]).select(*DATASET_COLUMNS)
@@ -80,7 +83,7 @@ def current_rows(spark: SparkSession, root: str) -> DataFrame:
 def stream_orders_dataset(spark: SparkSession, pattern: str, feed_files: DataFrame, customers: DataFrame,
                           goods: DataFrame, as_of: dt.datetime, root: str) -> DataFrame:
     """Keep the orders dataset current over the delivery stream; return it after the last one."""
-    deliveries = landed_stream(spark, pattern, DELIVERY_SCHEMA)
+    deliveries = landed_stream(spark, pattern, DELIVERY_SCHEMA, DELIVERIES_PER_BATCH)
     run_to_end(deliveries.writeStream.foreachBatch(_apply(spark, root, feed_files, customers, goods, as_of)),
                f"{root}/checkpoint")
     return current_rows(spark, root)
