@@ -120,3 +120,12 @@ def test_approximate_top_counts_with_more_values_than_the_sketch_tracks(spark):
     assert approx_top_counts(even, "name", 10).select("name").distinct().count() == 10
     found = {r["name"]: r["n"] for r in approx_top_counts(rare.union(frequent), "name", 10).collect()}
     assert len(found) == 10 and all(abs(found[f"top{k}"] - 3_000) <= 195 for k in range(3))
+
+
+def test_an_order_column_that_is_kept_travels_once(spark):
+    rows = spark.createDataFrame([(1, 2, "b"), (1, 1, "a"), (2, 5, None)], "id int, place int, v string")
+    first = keep_first(rows, ["id"], ["place"], columns=["place", "v"])
+    assert first.columns == ["id", "place", "v"]
+    assert sorted(tuple(r) for r in first.collect()) == [(1, 1, "a"), (2, 5, None)]
+    plan = first._jdf.queryExecution().analyzed().toString()
+    assert "_order0, place#" in plan and ", place, place#" not in plan
