@@ -5,33 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.functions.json_text import STRICT_JSON, is_json_array
 from feedmart.session import path_exists
-from feedmart.sources.documents import whole_files
-
-
-def array_rows(files: DataFrame, ddl: str) -> DataFrame:
-    """One row per object of the JSON arrays in ``body``, with the columns of ``ddl`` and ``file_name``.
-
-    Fails and names the files that are not exactly one JSON array.
-    """
-    broken = [r["file_name"] for r in files.where(~is_json_array("body")).select("file_name").collect()]
-    if broken:
-        raise ValueError(f"not a JSON array: {', '.join(sorted(broken))}")
-    elements = files.select("file_name", F.explode(F.from_json("body", "array<string>", STRICT_JSON)).alias("element"))
-    return elements.select("file_name", F.from_json("element", ddl, STRICT_JSON).alias("row")).select("file_name", "row.*")
+from feedmart.sources.json_arrays import read_json_arrays
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The portal's catalog file: dataset_id, category_id, caption."""
-    rows = array_rows(whole_files(spark, path), "Id bigint, CategoryId int, Caption string")
+    rows = read_json_arrays(spark, [path], "Id bigint, CategoryId int, Caption string")
     return rows.select(F.col("Id").alias("dataset_id"), F.col("CategoryId").alias("category_id"), F.col("Caption").alias("caption"))
 
 
 def read_dataset_rows(spark: SparkSession, root: str, dataset_ids: list[int]) -> DataFrame:
     """Rows of the datasets named, each from its own file ``root/ID.json``: global_id, dataset_id, cells (JSON text).
 
-    No other file is opened. A missing file or one that is no array fails by name. One file is read by one task.
+    No other file is opened. A missing file or one that is no array fails by name.
     """
     paths = [f"{root.rstrip('/')}/{i}.json" for i in dataset_ids]
     missing = [p for p in paths if not path_exists(spark, p)]
@@ -39,5 +26,5 @@ def read_dataset_rows(spark: SparkSession, root: str, dataset_ids: list[int]) ->
         raise FileNotFoundError(f"no file for the datasets: {', '.join(missing)}")
     if not paths:
         return spark.createDataFrame([], "global_id bigint, dataset_id bigint, cells string")
-    rows = array_rows(whole_files(spark, paths), "global_id bigint, Cells string")
+    rows = read_json_arrays(spark, paths, "global_id bigint, Cells string")
     return rows.select("global_id", F.regexp_extract("file_name", r"^(\d+)", 1).cast("long").alias("dataset_id"), F.col("Cells").alias("cells"))

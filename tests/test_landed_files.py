@@ -7,12 +7,14 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedmart.plans.order_feeds import dataset_from_files
 from feedmart.plans.series import regional_incidence, series_revisions
 from feedmart.plans.wifi import wifi_points_from_files
 from feedmart.schemas import EXPECTED_ORDER_HEADER
 from feedmart.sources.documents import read_documents
+from feedmart.sources.json_arrays import read_json_arrays
 
 AS_OF = dt.datetime(2020, 6, 15, 6)
 
@@ -57,6 +59,33 @@ def test_only_picked_datasets_are_read(spark, scratch):
         run()
 
 
+def test_a_dataset_file_is_read_by_several_tasks(spark, scratch):
+    Path(scratch, "catalog.json").write_text(' [ {"Id": 1, "CategoryId": 121, "Caption": "Wi-Fi, [a}] \\" {"} ]\n')
+    # Places made up for the test, with brackets, quotes and backslashes in their texts.
+    places = [['], "x": [{', 'a\\', 'say "}, {"', "улица } ß", "\\\"}"][i % 5] * (i % 7 + 1) for i in range(200)]
+    rows = [{"global_id": i, "Cells": {"Location": p, "Inner": [{}, [i]], "NumberOfAccessPoints": i}} for i, p in enumerate(places)]
+    Path(scratch, "1.json").write_text(json.dumps(rows, ensure_ascii=False), encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4001")
+    try:
+        points = wifi_points_from_files(spark, f"{scratch}/catalog.json", scratch)
+        assert sorted((r["global_id"], r["location"], r["access_points"]) for r in points.collect()) == [(i, p, i) for i, p in enumerate(places)]
+        assert points.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_files_that_are_no_array_are_named(spark, scratch):
+    broken = ["", " ", "[", "[1", "[{}", "{}", "[{}}", "[{}]}", "[{}] x", "x[{}]", "[{}][{}]", "[{},]", "[,{}]", "[{} {}]", "[{a}]", '["a]', "]["]
+    right = [" [ ]\n", "[1, {}]", '["]", "}"]']
+    paths = [f"{scratch}/{kind}{i:02}.json" for kind, texts in (("broken", broken), ("right", right)) for i in range(len(texts))]
+    for path, text in zip(paths, broken + right):
+        Path(path).write_text(text)
+    with pytest.raises(ValueError) as error:
+        read_json_arrays(spark, paths, "a int")
+    assert str(error.value) == "not a JSON array: " + ", ".join(f"broken{i:02}.json" for i in range(len(broken)))
+    assert read_json_arrays(spark, paths[len(broken):], "a int").count() == 4
+
+
 def _download(dates, cases, name="North", population=200_000):
     series = [{"v": n} for n in cases]
     region = {"info": {"name": name, "population": population}, "cases": series, "cured": series, "deaths": []}
