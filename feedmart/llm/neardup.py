@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from feedmart.llm.batches import release_memory, slices
 from feedmart.llm.components import connected_components
-from feedmart.llm.groupjoin import join_groups
+from feedmart.llm.groupjoin import join_groups, split_by_keys
 from feedmart.llm.wordhash import mix, shingles, word_hashes
 from feedmart.session import ship_library, work_area
 
@@ -203,7 +203,8 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = 5,
                              .otherwise(F.pmod(F.xxhash64("family"), F.lit(shared_tasks)).cast("int")).alias("low"),
                              F.greatest("own", "other").alias("high"))
         # The members grow with the corpus, so texts meet them by id at every size, not by broadcast.
-        return texts.join(tasks.hint("merge"), "id").groupBy("family", "low", "high").applyInPandas(confirm, "a long, b long")
+        # Texts without a family stay where they are.
+        return split_by_keys(texts, some, "id")[0].join(tasks.hint("merge"), "id").groupBy("family", "low", "high").applyInPandas(confirm, "a long, b long")
 
     half = task_shingles // 2
     links = save(compare(members, False), "links-in-blocks")
