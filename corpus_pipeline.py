@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.llm import language, toxicity
+from feedmart.llm.groupjoin import split_by_keys
 from feedmart.llm.neardup import near_duplicates
 from feedmart.llm.packing import pack_documents
 from feedmart.llm.secrets import masked, scan_secrets
@@ -55,17 +56,25 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     groups = spark.read.parquet(path)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.col("key").alias("first")))
     shared = groups.groupBy("component_id").agg(first.alias("m"), F.count("*").alias("n")).where("n > 1")
-    copies = groups.join(shared, "component_id").where("key <> m.first").select("key")
-    return rows.join(copies, "key", "left_anti").select("row.*")
+    copies_path = work_area(spark, "copies")
+    groups.join(shared, "component_id").where("key <> m.first").select("key").write.parquet(copies_path)
+    copies = spark.read.parquet(copies_path)
+    some, others = split_by_keys(rows, copies, "key")
+    return some.join(copies, "key", "left_anti").unionByName(others).select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace live-looking secrets by ``[secret]``; widely copied examples stay."""
     rows = _keyed(spark, docs, "secrets")
     spans = scan_secrets(rows.select("key", "row.text", "row.source"), "key", "text", "source")
-    live = spans.select("key", F.filter("spans", lambda s: s["live"]).alias("live")).where(F.size("live") > 0)
+    live_path = work_area(spark, "live-secrets")
+    (spans.select("key", F.filter("spans", lambda s: s["live"]).alias("live")).where(F.size("live") > 0)
+     .write.parquet(live_path))
+    live = spark.read.parquet(live_path)
+    some, others = split_by_keys(rows, live, "key")
     clean = F.when(F.col("live").isNotNull(), masked(F.col("text"), F.col("live"))).otherwise(F.col("text"))
-    return (rows.join(live, "key", "left").select("row.*", "live").withColumn("text", clean)
+    marked = some.join(live, "key", "left").unionByName(others.withColumn("live", F.lit(None).cast(live.schema["live"].dataType)))
+    return (marked.select("row.*", "live").withColumn("text", clean)
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 

@@ -170,7 +170,10 @@ def pack_documents(docs: DataFrame, id_col: str, text_col: str, tokenizer: str |
     pieces = spark.read.parquet(path)
     per_part = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    first = per_part.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    # Stored, so that its size is known: while it is small it goes to every task and the pieces stay where they are.
+    first_path = work_area(spark, "first-pieces")
+    per_part.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")).write.parquet(first_path)
+    first = spark.read.parquet(first_path)
     counts = {r["length"]: r["n"] for r in per_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = packing_plan(counts, size)
     # length and number in one sortable key
